@@ -1,0 +1,25 @@
+"""Join helpers shared by the stages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side, in rows, that is shipped whole to every executor.  Crosswalks and concept
+# dictionaries are normally far below it; a larger one is joined by shuffle instead.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a lookup side for broadcast only after checking that it holds at most ``max_rows``.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap however large the side is.
+    Beyond the bound the side is returned unmarked and Spark joins by shuffle (with AQE free to
+    re-plan from the real sizes).
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows, counting no further than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
