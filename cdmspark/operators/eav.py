@@ -53,9 +53,10 @@ def build_table(eav: DataFrame, spec: TableSpec) -> DataFrame:
 
     Pivot with the table's fixed field list, then convert each text column with the lenient
     rules of :mod:`cdmspark.functions.casting` in one projection.  An empty domain gives no rows
-    and the full schema.
+    and the full schema.  Every distinct key of the domain gives a row, even one whose fields are
+    all unlisted, so rows of other fields are not filtered out before grouping.
     """
-    wide = pivot_fields(domain_slice(eav, spec.domain, spec.names), spec.names)
+    wide = pivot_fields(domain_slice(eav, spec.domain), spec.names)
     typed = [
         convert(F.col(c), t, offset_timestamps=spec.offset_timestamps).alias(c)
         for c, t in spec.columns

@@ -111,7 +111,7 @@ def build_published(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     return _pipeline(spark, data_dir, f"publish-{table}").publish(spec(table))
 
 
-def clean_person(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_person_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean published row per patient record: person through every stage.
 
     Stage 0, dedupe, value-set mapping and publish, each written and read back.
@@ -120,7 +120,7 @@ def clean_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.run_all(TABLES["person"])["published"]
 
 
-def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eleven tables through every stage; one row per table and stage with its
     stored row count."""
     pipe = _pipeline(spark, data_dir, "publish-all")
