@@ -82,3 +82,15 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("copies"), F.min("path").alias("first_path")
     ).where(F.col("copies") > 1)
     return keyed.join(groups, ["_digest", "_len"]).select("path", "first_path", "copies")
+
+
+def spread(docs: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread documents over at least ``min_partitions`` tasks before the costly XML parse.
+
+    A file table stored as a few large row groups reads as a few partitions, which would leave
+    one task parsing everything.  Only then are documents shuffled, hashed on their identity; an
+    input that already has enough partitions is left where it was read.
+    """
+    if docs.rdd.getNumPartitions() >= min_partitions:
+        return docs
+    return docs.repartition(min_partitions, "path", "doc_index")

@@ -66,7 +66,7 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(*parts))
-        return self.read(*parts, schema=df.schema)
+        return self.read(*parts, schema=df.schema).select(*df.columns)
 
     def read(self, *parts: str, schema=None) -> DataFrame:
         reader = self.spark.read
