@@ -8,6 +8,8 @@ where ``data_dir`` holds the input tables as ``<name>.parquet``, and return the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,13 +122,36 @@ def clean_person_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.run_all(TABLES["person"])["published"]
 
 
+# Independent table pipelines run side by side; each is a chain of Spark jobs, so a few at a
+# time keep the cluster busy while one table's small stages finish.
+TABLE_THREADS = 4
+
+
+def partition_by_domain(pipe: TablePipeline) -> TablePipeline:
+    """Store the EAV rows partitioned by ``domain_name`` and read them from there.
+
+    One pass over the store replaces eleven full scans: each table's stage 0 then prunes to its
+    own partition.  Stores written by ingest are already laid out this way.
+    """
+    pipe.eav = pipe.store.write(pipe.eav, "eav_by_domain", partition_by=["domain_name"])
+    return pipe
+
+
+def run_tables(pipe: TablePipeline, job, tables=None) -> list:
+    """Run ``job(spec)`` for every table, a few tables at a time."""
+    specs = list(tables or TABLES.values())
+    pipe.crosswalks, pipe.concept  # loaded once, before the threads share them
+    with ThreadPoolExecutor(max_workers=TABLE_THREADS) as pool:
+        return list(pool.map(job, specs))
+
+
 def publish_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eleven tables through every stage; one row per table and stage with its
     stored row count."""
-    pipe = _pipeline(spark, data_dir, "publish-all")
+    pipe = partition_by_domain(_pipeline(spark, data_dir, "publish-all"))
     counts = []
-    for t in TABLES.values():
-        for stage, df in pipe.run_all(t).items():
+    for t, stages in zip(TABLES.values(), run_tables(pipe, pipe.run_all)):
+        for stage, df in stages.items():
             counts.append(df.groupBy().count().select(
                 F.lit(t.name).alias("table_name"), F.lit(stage).alias("stage"),
                 F.col("count").cast("bigint").alias("rows")))
@@ -141,11 +166,10 @@ def publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The dropped rows themselves, with the columns they miss, go to a quarantine table.
     """
-    pipe = _pipeline(spark, data_dir, "publish-rejects")
+    pipe = partition_by_domain(_pipeline(spark, data_dir, "publish-rejects"))
     counts = []
     quarantine = []
-    for t in TABLES.values():
-        s0 = pipe.stage0(t)
+    for t, s0 in zip(TABLES.values(), run_tables(pipe, pipe.stage0)):
         counts.append(reject_counts(s0, t))
         quarantine.append(rejected_rows(s0, t))
     q = quarantine[0]
