@@ -95,3 +95,35 @@ def test_publish_all_tables_counts_every_stage(spark, data_root):
     got = {(r["table_name"], r["stage"]): r["rows"] for r in out.collect()}
     assert len(got) == 44
     assert got[("person", "stage0")] >= got[("person", "stage1")]
+
+
+def test_streaming_person_follows_a_record_that_changes_person(spark):
+    # Made-up EAV rows: record K first says person 5, a later batch adds person_id 3 to it,
+    # and min() moves K to person 3; person 5 must fall back to record J.
+    from cdmspark.operators.dedupe import dedupe_table
+    from cdmspark.operators.eav import build_table
+    from cdmspark.tables import TABLES
+
+    schema = "domain_name string, key_type string, key_value string, field_name string, field_value string"
+    batches = [
+        [("Person", "concat_key", "K", "person_id", "5"), ("Person", "concat_key", "K", "gender_concept_id", "1"),
+         ("Person", "concat_key", "K", "race_concept_id", "2"),
+         ("Person", "concat_key", "J", "person_id", "5"), ("Person", "concat_key", "J", "year_of_birth", "1970")],
+        [("Person", "concat_key", "K", "person_id", "3")],
+    ]
+    folder = tempfile.mkdtemp(prefix="run-")
+    stream_dir = os.path.join(folder, "stream")
+    os.makedirs(stream_dir)
+    for i, rows in enumerate(batches):
+        out = os.path.join(folder, f"b{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.link(os.path.join(out, part), os.path.join(stream_dir, f"eav-{i}.parquet"))
+    log = maintain_person(multi_file_stream(spark, stream_dir), os.path.join(folder, "p"),
+                          os.path.join(folder, "c"))
+    got = sorted((r["person_id"], r["year_of_birth"], r["gender_concept_id"])
+                 for r in current_persons(log).collect())
+    all_rows = spark.createDataFrame([r for b in batches for r in b], schema)
+    want = sorted((r["person_id"], r["year_of_birth"], r["gender_concept_id"])
+                  for r in dedupe_table(build_table(all_rows, TABLES["person"]), TABLES["person"]).collect())
+    assert got == want == [(3, None, 1), (5, 1970, None)]
