@@ -48,6 +48,16 @@ def pivot_fields(rows: DataFrame, fields: list[str], key: str = "key_value") ->
     return rows.groupBy(key).agg(*aggs)
 
 
+def pivot_discovered(eav: DataFrame, domain: str) -> DataFrame:
+    """One text row per record key with a column for every field name found in the data (A1).
+
+    Spark runs one extra job to find the field names; :func:`pivot_fields` with a known list
+    avoids it and keeps the schema fixed, which is why the table stages use that instead.
+    """
+    rows = domain_slice(eav, domain).select("key_value", "field_name", field_value().alias("v"))
+    return rows.groupBy("key_value").pivot("field_name").agg(F.min("v"))
+
+
 def build_table(eav: DataFrame, spec: TableSpec) -> DataFrame:
     """Stage 0: the typed table of one domain, in its delivered column order.
 

@@ -59,9 +59,13 @@ class Store:
             return False
         return True
 
-    def write(self, df: DataFrame, *parts: str, mode: str = "overwrite",
+    def write(self, df: DataFrame, *parts: str, mode: str = "errorifexists",
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write a table and return it read back from storage."""
+        """Write a new table and return it read back from storage.
+
+        Writing to an existing table is an error unless ``mode`` says otherwise, so a store never
+        replaces data it did not write in this run.
+        """
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -139,3 +139,31 @@ def test_publish_location_upper_cases_addresses(spark):
             (1, "A ST", None, "Oslo", None, "1", None, None, "y", 3, "f2")]
     out = publish_table(spark.createDataFrame(recs, t.ddl()), t)
     assert rows_of(out.select("address_1", "city")) == [("A ST", "OSLO")]
+
+
+def test_discovered_pivot_finds_every_field(spark):
+    from cdmspark.operators.eav import pivot_discovered
+
+    rows = [("Location", "concat_key", "k1", "city", "Oslo"),
+            ("Location", "concat_key", "k1", "extra_field", "None"),
+            ("Location", "concat_key", "k2", "zip", "0150")]
+    out = pivot_discovered(spark.createDataFrame(rows, EAV), "Location")
+    assert sorted(out.columns) == ["city", "extra_field", "key_value", "zip"]
+    assert rows_of(out.select("key_value", "city", "extra_field", "zip")) == [
+        ("k1", "Oslo", None, None), ("k2", None, None, "0150")]
+
+
+def test_strict_type_check_names_domain_mapping_and_column(spark):
+    import pytest
+
+    from cdmspark.operators.quality import assert_types, type_violations
+
+    rows = [("Person", "concat_key", "k1", "year_of_birth", "19x0"),
+            ("Person", "concat_key", "k1", "cfg_name", "Person_main"),
+            ("Person", "concat_key", "k2", "year_of_birth", "None"),
+            ("Person", "concat_key", "k2", "gender_source_value", "abc")]
+    eav = spark.createDataFrame(rows, EAV)
+    assert type_violations(eav).count() == 1
+    with pytest.raises(ValueError, match="Person.*Person_main.*year_of_birth"):
+        assert_types(eav)
+    assert_types(eav.where("key_value = 'k2'"))
