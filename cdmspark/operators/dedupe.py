@@ -19,7 +19,7 @@ RANK = "_rank"
 
 def best_row(df: DataFrame, keys: list[str], prefer: list[tuple[str, str]],
              order: list[str]) -> DataFrame:
-    """Per key (nulls equal), the whole row with the most populated ``prefer`` fields (W1).
+    """Per key (nulls equal), the whole row with the most populated ``prefer`` fields.
 
     Ties go to the row that is smallest over ``order`` ascending, nulls last; rows equal in every
     column are interchangeable, so the result does not depend on partitioning and running it on
@@ -41,7 +41,7 @@ def best_row(df: DataFrame, keys: list[str], prefer: list[tuple[str, str]],
 
 def dedupe_exact(df: DataFrame, spec: TableSpec, keep_min: str = "filename") -> DataFrame:
     """One row per distinct combination of all columns but ``keep_min``, which takes its smallest
-    non-null value (A3).  Nulls compare equal; case and white space matter."""
+    non-null value.  Nulls compare equal; case and white space matter."""
     keys = [c for c in spec.names if c != keep_min]
     grouped = df.groupBy(*keys).agg(F.min(keep_min).alias(keep_min))
     return grouped.select(*spec.names)

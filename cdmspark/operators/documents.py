@@ -33,7 +33,7 @@ def document_spans(text: Column) -> Column:
 
 
 def split_documents(files: DataFrame) -> DataFrame:
-    """One row per document of each decodable listed file: ``path, doc_index, xml`` (X1)."""
+    """One row per document of each decodable listed file: ``path, doc_index, xml``."""
     decoded = listed_files(files).select("path", utf8_text(F.col("content")).alias("text"))
     return decoded.where(F.col("text").isNotNull()).select(
         "path", F.posexplode(document_spans(F.col("text"))).alias("doc_index", "xml")
@@ -46,7 +46,7 @@ def is_well_formed(xml: Column) -> Column:
 
 
 def file_log(files: DataFrame) -> DataFrame:
-    """One log row per listed file: decodable, documents, malformed documents, level (X10).
+    """One log row per listed file: decodable, documents, malformed documents, level.
 
     Spans are checked inside the row with higher-order functions, so no per-document rows are
     made and regrouped.  No log row carries document content.

@@ -36,7 +36,7 @@ def domain_slice(eav: DataFrame, domain: str, fields: list[str] | None = None) -
 
 
 def pivot_fields(rows: DataFrame, fields: list[str], key: str = "key_value") -> DataFrame:
-    """One row per record key, one text column per listed field (A2).
+    """One row per record key, one text column per listed field.
 
     Each column is the smallest non-null value of that field in binary string order, so repeated
     and colliding records resolve the same way on every run.  ``min`` is algebraic: Spark combines
@@ -49,7 +49,7 @@ def pivot_fields(rows: DataFrame, fields: list[str], key: str = "key_value") ->
 
 
 def pivot_discovered(eav: DataFrame, domain: str) -> DataFrame:
-    """One text row per record key with a column for every field name found in the data (A1).
+    """One text row per record key with a column for every field name found in the data.
 
     Spark runs one extra job to find the field names; :func:`pivot_fields` with a known list
     avoids it and keeps the schema fixed, which is why the table stages use that instead.
@@ -75,7 +75,7 @@ def build_table(eav: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def to_eav(df: DataFrame, spec: TableSpec, fields: list[str] | None = None) -> DataFrame:
-    """Flatten typed rows back to EAV rows, one per row and field, nulls included (X9).
+    """Flatten typed rows back to EAV rows, one per row and field, nulls included.
 
     ``key_value`` is the content key of the row (:func:`content_key`); values become text with
     real nulls.  Pivoting the result with :func:`build_table` gives the rows back.

@@ -17,13 +17,13 @@ from .joins import fits_broadcast
 
 
 def has_required(spec: TableSpec):
-    """True when none of the table's required columns is null (P5)."""
+    """True when none of the table's required columns is null."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.required], F.lit(True))
 
 
 def add_concept_names(df: DataFrame, concept: DataFrame,
                       pairs: tuple[tuple[str, str], ...]) -> DataFrame:
-    """Left-join the dictionary once per concept column to add its name (J7).
+    """Left-join the dictionary once per concept column to add its name.
 
     ``concept_id`` is unique, so no row multiplies; a missing id or an id absent from the
     dictionary gives a null name.  The dictionary is broadcast when its size is proven small.

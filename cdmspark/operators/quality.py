@@ -28,7 +28,7 @@ def _person_filename() -> Column:
 
 def eav_metrics(eav: DataFrame, df_name: str, approximate: bool = False,
                 relative_error: float = 0.01) -> DataFrame:
-    """One row: all EAV rows, distinct files among Person rows and rows per file (A5, F6).
+    """One row: all EAV rows, distinct files among Person rows and rows per file.
 
     ``approximate`` counts files with HyperLogLog++ (``relative_error`` is its standard
     deviation), which needs no shuffle of the file names at all.
@@ -47,7 +47,7 @@ def eav_metrics(eav: DataFrame, df_name: str, approximate: bool = False,
 
 
 def crosswalk_counts(crosswalks: dict[str, tuple[DataFrame, tuple[str, str]]]) -> DataFrame:
-    """Rows and distinct lookup keys per crosswalk (A6); a null key part is a value of its own."""
+    """Rows and distinct lookup keys per crosswalk; a null key part is a value of its own."""
     parts = []
     for name, (df, (system, code)) in crosswalks.items():
         parts.append(
@@ -105,7 +105,7 @@ ID_FIELDS = {t.domain: t.id_col for t in TABLES.values()}
 
 
 def natural_keys(eav: DataFrame) -> DataFrame:
-    """Each record re-keyed as ``domain|id`` from its domain's id field (X8); null without id."""
+    """Each record re-keyed as ``domain|id`` from its domain's id field; null without id."""
     recs = record_fields(eav, {"id_value": field_of_domain(ID_FIELDS)})
     return recs.select(
         "domain_name", "key_value",
@@ -123,7 +123,7 @@ def declared_types(spark) -> DataFrame:
 
 
 def type_violations(eav: DataFrame) -> DataFrame:
-    """EAV values that do not fit the declared type of their table column (X6).
+    """EAV values that do not fit the declared type of their table column.
 
     Only non-string columns are checked; null and ``None`` pass.  The declared type comes from a
     broadcast join with :func:`declared_types`, whose size is fixed by the specs.
@@ -193,7 +193,7 @@ def running_total(df: DataFrame, partition_col: str, order_cols: list[str], valu
 
 
 def processing_status(eav: DataFrame, buckets: int) -> DataFrame:
-    """Records per source file, mapping and domain, with a running total per domain (A7, W2)."""
+    """Records per source file, mapping and domain, with a running total per domain."""
     recs = record_fields(eav, {"filename": F.lit(FILENAME_FIELD), "config": F.lit("cfg_name")})
     counts = recs.groupBy("filename", F.col("domain_name").alias("domain"), "config").agg(
         F.count(F.lit(1)).cast("bigint").alias("num_new_rows"))

@@ -34,7 +34,7 @@ def concept_text(col: str = "target_concept_id"):
 
 
 def map_codes(df: DataFrame, code_xwalk: DataFrame, spec: TableSpec) -> DataFrame:
-    """Overwrite a table's concept ids from its packed ``code|system`` source value (J4, P6).
+    """Overwrite a table's concept ids from its packed ``code|system`` source value.
 
     With a target domain in the rule, only crosswalk rows of that domain match and rows without
     a match are dropped; the source concept id is overwritten too.  Without one (care sites),
@@ -63,7 +63,7 @@ def map_codes(df: DataFrame, code_xwalk: DataFrame, spec: TableSpec) -> DataFram
 
 
 def map_visit_codes(df: DataFrame, visit_xwalk: DataFrame, spec: TableSpec) -> DataFrame:
-    """Overwrite the visit concept from ``system|code`` source values (J6); all rows kept."""
+    """Overwrite the visit concept from ``system|code`` source values; all rows kept."""
     rule = spec.vocab
     system, code = split_packed(rule.source_col)
     keyed = df.withColumn(_SYSTEM, system).withColumn(_CODE, code)
@@ -80,7 +80,7 @@ def map_visit_codes(df: DataFrame, visit_xwalk: DataFrame, spec: TableSpec) -> D
 
 
 def map_value_sets(df: DataFrame, valueset_xwalk: DataFrame, spec: TableSpec) -> DataFrame:
-    """Overwrite each value-set concept from its bare source code within one code system (J5).
+    """Overwrite each value-set concept from its bare source code within one code system.
 
     All rows are kept; a null or unknown code gives a null concept, and several matching rows
     multiply the row.
@@ -119,7 +119,7 @@ def map_table(df: DataFrame, spec: TableSpec, crosswalks: dict[str, DataFrame])
 
 def crosswalk_index(code_xwalk: DataFrame, valueset_xwalk: DataFrame,
                     visit_xwalk: DataFrame) -> DataFrame:
-    """Candidate concept lists per crosswalk kind, code system and code (A4).
+    """Candidate concept lists per crosswalk kind, code system and code.
 
     One element per crosswalk row, repeats kept, sorted ascending with nulls first.  The lists
     hold one code's targets, a handful in any vocabulary.
