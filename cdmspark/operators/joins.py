@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bounded_by: list[DataFrame] | None = None) -> DataFrame:
     """Mark a lookup side for broadcast only after checking that it holds at most ``max_rows``.
 
     The check counts at most ``max_rows + 1`` rows, so it stays cheap however large the side is.
-    Beyond the bound the side is returned unmarked and Spark joins by shuffle (with AQE free to
-    re-plan from the real sizes).
+    For a side built by aggregating or filtering other tables, ``bounded_by`` names those inputs
+    instead: the side cannot have more rows than they have together, and counting a plain scan
+    stops early instead of running the aggregation twice.  Beyond the bound the side is returned
+    unmarked and Spark joins by shuffle (with AQE free to re-plan from the real sizes).
     """
+    if bounded_by:
+        remaining = max_rows
+        for source in bounded_by:
+            remaining -= source.limit(remaining + 1).count()
+            if remaining < 0:
+                return df
+        return F.broadcast(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

@@ -182,7 +182,8 @@ def resolve_concepts(records: DataFrame, code_xwalk: DataFrame) -> DataFrame:
         F.col("src_code").alias(_CODE),
         F.col("target_domain_id").alias("domain_name"),
     ).agg(F.min("target_concept_id").cast("int").alias("concept_id"))
-    return records.join(bounded_broadcast(best), [_SYSTEM, _CODE, "domain_name"], "left")
+    return records.join(bounded_broadcast(best, bounded_by=[code_xwalk]),
+                        [_SYSTEM, _CODE, "domain_name"], "left")
 
 
 def unmapped_codes(records: DataFrame, code_xwalk: DataFrame) -> DataFrame:
@@ -201,8 +202,9 @@ def unmapped_codes(records: DataFrame, code_xwalk: DataFrame) -> DataFrame:
         F.col("src_vocab_code_system").alias(_SYSTEM), F.col("src_code").alias(_CODE),
         F.col("target_domain_id").alias("domain_name"),
     ).distinct().withColumn("_in_domain", F.lit(True))
-    looked = counted.join(bounded_broadcast(keys), [_SYSTEM, _CODE], "left").join(
-        bounded_broadcast(in_domain), [_SYSTEM, _CODE, "domain_name"], "left")
+    looked = counted.join(bounded_broadcast(keys, bounded_by=[code_xwalk]), [_SYSTEM, _CODE],
+                          "left").join(bounded_broadcast(in_domain, bounded_by=[code_xwalk]),
+                                       [_SYSTEM, _CODE, "domain_name"], "left")
     reason = (
         F.when(F.col("source_value").isNull(), F.lit("no_value"))
         .when(F.col(_SYSTEM).isNull(), F.lit("no_system"))

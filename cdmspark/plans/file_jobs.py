@@ -35,9 +35,10 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_file_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its patient key and data partner."""
-    ident = identity.file_identity(read_table(spark, data_dir, "ccda_metadata"),
-                                   read_table(spark, data_dir, "site_partners"))
-    return identity.attach_identity(read_files(spark, data_dir).select("path"), ident).select(
+    metadata = read_table(spark, data_dir, "ccda_metadata")
+    ident = identity.file_identity(metadata, read_table(spark, data_dir, "site_partners"))
+    return identity.attach_identity(read_files(spark, data_dir).select("path"), ident,
+                                    metadata).select(
         "path", "mspi", "data_partner_id")
 
 
