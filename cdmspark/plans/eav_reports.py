@@ -102,3 +102,13 @@ def eav_backup_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_store(spark, "eav-backup")
     eav = read_eav(spark, data_dir)
     return store.write(eav, "backup", EAV_TABLE_NAME)
+
+
+def eav_partition_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The EAV store rewritten partitioned by ``domain_name``, unchanged row for row.
+
+    Stage 0 of a table then reads only its own domain's files instead of scanning the whole
+    store; stores written by ingest already have this layout.
+    """
+    store = run_store(spark, "eav-by-domain")
+    return store.write(read_eav(spark, data_dir), "eav_store", partition_by=["domain_name"])
