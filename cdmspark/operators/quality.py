@@ -88,14 +88,15 @@ def field_profile(eav: DataFrame) -> DataFrame:
 def key_collisions(eav: DataFrame) -> DataFrame:
     """Keys whose field holds more than one distinct value (null and ``None`` being one value).
 
-    Exact repeats never collide: values are made distinct per key and field first.
+    Exact repeats never collide.  Values are tagged so null counts as a value of its own.  Spark
+    first combines rows by key, field and value on each map task, so a record repeated many
+    times moves one row per task before the count per key and field.
     """
-    norm = field_value()
-    distinct = eav.select("domain_name", "key_value", "field_name", norm.alias("v")).groupBy(
-        "key_value", "field_name", "v").agg(F.min("domain_name").alias("domain_name"))
-    counted = distinct.groupBy("key_value", "field_name").agg(
+    v = field_value()
+    tagged = F.coalesce(F.concat(F.lit("v:"), v), F.lit("null"))
+    counted = eav.groupBy("key_value", "field_name").agg(
         F.min("domain_name").alias("domain_name"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
+        F.count_distinct(tagged).cast("bigint").alias("distinct_values"),
     )
     return counted.where(F.col("distinct_values") > 1).select(
         "domain_name", "key_value", "field_name", "distinct_values")
