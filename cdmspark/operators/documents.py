@@ -94,3 +94,29 @@ def spread(docs: DataFrame, min_partitions: int) -> DataFrame:
     if docs.rdd.getNumPartitions() >= min_partitions:
         return docs
     return docs.repartition(min_partitions, "path", "doc_index")
+
+
+def log_from_parse(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The per-file log of :func:`file_log`, reusing documents already parsed for ingest.
+
+    ``parsed`` holds ``path, doc_index, doc`` for every document span; a malformed one has its
+    corrupt-record column set.  Only a path and a flag per document are shuffled, so the parse
+    that feeds ingest also feeds the log.
+    """
+    per_file = parsed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_docs"),
+        F.sum(F.when(F.col(f"doc.{CORRUPT}").isNotNull(), 1).otherwise(0)).alias("_bad"))
+    text_ok = F.is_valid_utf8(F.col("content").cast("string"))
+    listed = listed_files(files).select("path", text_ok.alias("decodable"))
+    joined = listed.join(per_file, "path", "left")
+    docs = F.when(F.col("decodable"), F.coalesce(F.col("_docs"), F.lit(0))).cast("int")
+    bad = F.when(F.col("decodable"), F.coalesce(F.col("_bad"), F.lit(0))).cast("int")
+    logged = joined.select("path", "decodable", docs.alias("documents"),
+                           bad.alias("malformed_documents"))
+    level = (
+        F.when(~F.col("decodable"), F.lit("ERROR"))
+        .when((F.col("malformed_documents") > 0) | (F.col("documents") == 0), F.lit("WARNING"))
+        .otherwise(F.lit("INFO"))
+    )
+    return logged.select("path", level.alias("log_level"), "decodable", "documents",
+                         "malformed_documents")

@@ -119,3 +119,12 @@ def test_wrapped_and_repeated_documents_split_in_order(spark):
     got = [tuple(r) for r in documents.split_documents(files).orderBy("path", "doc_index").collect()]
     assert got == [("a.xml", 0, "<ClinicalDocument>1</ClinicalDocument>"),
                    ("a.xml", 1, "<ClinicalDocument x='y'>\n2</ClinicalDocument>")]
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_log_from_a_shared_parse_equals_the_direct_log(spark, data_root, data_set):
+    from cdmspark.plans.ingest import parse_files
+
+    files = read_table(spark, os.path.join(data_root, data_set), "ccda_files")
+    shared = documents.log_from_parse(files, parse_files(files))
+    assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, documents.file_log(files).collect()))
