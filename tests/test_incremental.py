@@ -126,3 +126,50 @@ def test_stream_drains_and_resumes_after_a_stop(spark, lookups):
     drain(stream, lookups, store, checkpoint, batch_size=2)
     recorded = paths(store.recorded())
     assert recorded == [f"in/f{i:03d}.xml" for i in range(7)]
+
+
+def test_landing_folder_stream_picks_up_late_files(spark, lookups):
+    from cdmspark.streaming.ingest_stream import folder_stream
+
+    root = tempfile.mkdtemp(prefix="run-")
+    landing = os.path.join(root, "landing")
+
+    def deliver(rows):
+        for r in rows:
+            target = os.path.join(landing, r["path"])
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            with open(target, "wb") as f:
+                f.write(bytes(r["content"]))
+            os.utime(target, ns=(r["modified"] * 10**6, r["modified"] * 10**6))
+
+    files = made_up_files(spark, 6).collect()
+    deliver(files[:4])
+    store = eav_batch_store(spark, os.path.join(root, "store"))
+    checkpoint = os.path.join(root, "checkpoint")
+    drain(folder_stream(spark, landing, max_files=3), lookups, store, checkpoint, batch_size=2)
+    assert paths(store.recorded()) == [r["path"] for r in files[:4]]
+    # Late deliveries, one modified long before anything recorded so far.
+    late = [files[4].asDict(), dict(files[5].asDict(), modified=10)]
+    deliver(late)
+    drain(folder_stream(spark, landing, max_files=3), lookups, store, checkpoint, batch_size=2)
+    recorded = store.recorded().collect()
+    assert sorted(r["path"] for r in recorded) == sorted(r["path"] for r in files)
+    assert {r["path"]: r["size"] for r in recorded} == {r["path"]: r["size"] for r in files}
+
+
+def test_folder_reader_lists_like_the_file_table(spark):
+    from cdmspark.sources.files import listing, read_folder
+
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = made_up_files(spark, 3).collect()
+    for r in rows + [dict(path="in/_hidden.xml", content=b"x", modified=5), dict(path="in/empty.xml", content=b"", modified=5)]:
+        r = r if isinstance(r, dict) else r.asDict()
+        target = os.path.join(root, r["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as f:
+            f.write(bytes(r["content"]))
+        os.utime(target, ns=(r["modified"] * 10**6, r["modified"] * 10**6))
+    got = sorted(tuple(r) for r in listing(read_folder(spark, root)).collect())
+    assert got == sorted((r["path"], r["size"], r["modified"]) for r in rows)
+    contents = {r["path"]: bytes(r["content"]) for r in read_folder(spark, root, glob="*.xml").collect()}
+    assert contents == {r["path"]: bytes(r["content"]) for r in rows}
