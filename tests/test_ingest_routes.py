@@ -24,3 +24,35 @@ def test_direct_route_equals_eav_route(spark, data_root):
         assert d == e, t.name
         if t.name in ("person", "measurement", "visit_occurrence"):
             assert d, t.name
+
+
+def test_overlay_replaces_and_disables_mappings(spark, data_root):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    from cdmspark.mappings import DEFAULT_MAPPINGS, PROVIDER
+    from cdmspark.plans.ingest import extract_all_domains
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    renamed = replace(PROVIDER, name="Provider_custom")
+    overlay = {"Device_supply": None, "Provider_author": renamed}
+    out = extract_all_domains(spark, data_dir, overlay=overlay)
+    configs = {r["cfg_name"] for r in out.select("cfg_name").distinct().collect()}
+    expected = {m.name for m in DEFAULT_MAPPINGS} - {"Device_supply", "Provider_author"} | {"Provider_custom"}
+    assert configs <= expected and "Provider_custom" in configs
+    cfg_fields = out.select(F.explode("fields").alias("f")).where(F.col("f.field_name") == "cfg_name")
+    assert {r[0] for r in cfg_fields.select("f.field_value").distinct().collect()} == configs
+
+
+def test_record_ids_match_a_python_digest(spark, data_root):
+    import hashlib
+
+    from cdmspark.plans.file_jobs import hash_record_ids
+
+    rows = hash_record_ids(spark, os.path.join(data_root, "odd")).collect()
+    assert rows
+    for r in rows:
+        values = [r["id_root"], r["id_extension"], r["code"], r["code_system"], r["value"]]
+        enc = "".join("N;" if v is None else f"{len(v)}:{v};" for v in values)
+        assert r["record_id"] == int(hashlib.sha256(enc.encode()).hexdigest()[:15], 16)
