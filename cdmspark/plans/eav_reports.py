@@ -10,7 +10,7 @@ from ..operators.eav import build_table, to_eav
 from ..sources.store import run_store, shared_dir
 from ..sources.tables import read_eav, read_table
 from ..tables import TABLES
-from .tables_pipeline import load_crosswalks
+from .table_stages import load_crosswalks
 
 EAV_TABLE_NAME = "eav_store"
 

@@ -1,4 +1,4 @@
-"""The table pipeline: EAV store to stage 0, dedupe (stage 1), vocabulary (stage 2) and publish.
+"""The table stages: EAV store to stage 0, dedupe (stage 1), vocabulary (stage 2) and publish.
 
 Every step is a DataFrame-to-DataFrame operator from :mod:`cdmspark.operators`; the functions
 here read the inputs, chain the operators and write each stage to a :class:`Store`, continuing
@@ -32,7 +32,7 @@ def load_crosswalks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-class TablePipeline:
+class TableStages:
     """Runs the stages of one or more tables against one EAV store and one output store."""
 
     def __init__(self, spark: SparkSession, data_dir: str, store: Store,
@@ -89,28 +89,28 @@ class TablePipeline:
         return {"stage0": s0, "stage1": s1, "stage2": s2, "published": pub}
 
 
-def _pipeline(spark: SparkSession, data_dir: str, label: str) -> TablePipeline:
-    return TablePipeline(spark, data_dir, run_store(spark, label))
+def _stages(spark: SparkSession, data_dir: str, label: str) -> TableStages:
+    return TableStages(spark, data_dir, run_store(spark, label))
 
 
 def build_stage0(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stage 0 of one table: pivot its EAV rows and convert the text leniently; written."""
-    return _pipeline(spark, data_dir, f"stage0-{table}").stage0(spec(table))
+    return _stages(spark, data_dir, f"stage0-{table}").stage0(spec(table))
 
 
 def build_stage1(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stage 1 of one table from its stage-0 rows; written."""
-    return _pipeline(spark, data_dir, f"stage1-{table}").stage1(spec(table))
+    return _stages(spark, data_dir, f"stage1-{table}").stage1(spec(table))
 
 
 def build_stage2(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Stage 2 of one table from its stage-1 rows; written."""
-    return _pipeline(spark, data_dir, f"stage2-{table}").stage2(spec(table))
+    return _stages(spark, data_dir, f"stage2-{table}").stage2(spec(table))
 
 
 def build_published(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The published table from its stage-0 rows; written."""
-    return _pipeline(spark, data_dir, f"publish-{table}").publish(spec(table))
+    return _stages(spark, data_dir, f"publish-{table}").publish(spec(table))
 
 
 def clean_person_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,16 +118,16 @@ def clean_person_flagship(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stage 0, dedupe, value-set mapping and publish, each written and read back.
     """
-    pipe = _pipeline(spark, data_dir, "clean-person")
+    pipe = _stages(spark, data_dir, "clean-person")
     return pipe.run_all(TABLES["person"])["published"]
 
 
-# Independent table pipelines run side by side; each is a chain of Spark jobs, so a few at a
+# Independent tables run side by side; each is a chain of Spark jobs, so a few at a
 # time keep the cluster busy while one table's small stages finish.
 TABLE_THREADS = 4
 
 
-def partition_by_domain(pipe: TablePipeline) -> TablePipeline:
+def partition_by_domain(pipe: TableStages) -> TableStages:
     """Store the EAV rows partitioned by ``domain_name`` and read them from there.
 
     One pass over the store replaces eleven full scans: each table's stage 0 then prunes to its
@@ -137,7 +137,7 @@ def partition_by_domain(pipe: TablePipeline) -> TablePipeline:
     return pipe
 
 
-def run_tables(pipe: TablePipeline, job, tables=None) -> list:
+def run_tables(pipe: TableStages, job, tables=None) -> list:
     """Run ``job(spec)`` for every table, a few tables at a time."""
     specs = list(tables or TABLES.values())
     pipe.crosswalks, pipe.concept  # loaded once, before the threads share them
@@ -148,7 +148,7 @@ def run_tables(pipe: TablePipeline, job, tables=None) -> list:
 def publish_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all eleven tables through every stage; one row per table and stage with its
     stored row count."""
-    pipe = partition_by_domain(_pipeline(spark, data_dir, "publish-all"))
+    pipe = partition_by_domain(_stages(spark, data_dir, "publish-all"))
     counts = []
     for t, stages in zip(TABLES.values(), run_tables(pipe, pipe.run_all)):
         for stage, df in stages.items():
@@ -166,7 +166,7 @@ def publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The dropped rows themselves, with the columns they miss, go to a quarantine table.
     """
-    pipe = partition_by_domain(_pipeline(spark, data_dir, "publish-rejects"))
+    pipe = partition_by_domain(_stages(spark, data_dir, "publish-rejects"))
     counts = []
     quarantine = []
     for t, s0 in zip(TABLES.values(), run_tables(pipe, pipe.stage0)):

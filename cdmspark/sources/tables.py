@@ -1,4 +1,4 @@
-"""Reading the pipeline's input tables from a folder of Parquet files."""
+"""Reading the input tables of a conversion run from a folder of Parquet files."""
 
 from __future__ import annotations
 

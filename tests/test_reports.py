@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cdmspark.plans import eav_reports, reference_sql, tables_pipeline
+from cdmspark.plans import eav_reports, reference_sql, table_stages
 from cdmspark.sources.tables import read_table
 from cdmspark.streaming.metrics_history import eav_stream, history, track_metrics
 from cdmspark.streaming.person_dedupe import current_persons, maintain_person
@@ -91,7 +91,7 @@ def test_streaming_person_equals_batch_dedupe(spark, data_root, data_set):
 
 
 def test_publish_all_tables_counts_every_stage(spark, data_root):
-    out = tables_pipeline.publish_all_tables(spark, os.path.join(data_root, "sf0.001"))
+    out = table_stages.publish_all_tables(spark, os.path.join(data_root, "sf0.001"))
     got = {(r["table_name"], r["stage"]): r["rows"] for r in out.collect()}
     assert len(got) == 44
     assert got[("person", "stage0")] >= got[("person", "stage1")]
