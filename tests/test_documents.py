@@ -128,3 +128,59 @@ def test_log_from_a_shared_parse_equals_the_direct_log(spark, data_root, data_se
     files = read_table(spark, os.path.join(data_root, data_set), "ccda_files")
     shared = documents.log_from_parse(files, parse_files(files))
     assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, documents.file_log(files).collect()))
+
+
+def brute_measurements(xml, roots):
+    """(source value, value, unit, date) of every observation in sections with those roots."""
+    try:
+        root = ET.fromstring(xml)
+    except ET.ParseError:
+        return []
+    out = []
+    for section in walk([root], "component", "structuredBody", "component", "section"):
+        if not {t.get("root") for t in children(section, "templateId")} & roots:
+            continue
+        for obs in walk([section], "entry", "organizer", "component", "observation"):
+            code = (children(obs, "code") or [None])[0]
+            value = (children(obs, "value") or [None])[0]
+            time = (children(obs, "effectiveTime") or [None])[0]
+            stamp = time.get("value") if time is not None else None
+            if stamp is None and time is not None:
+                low = children(time, "low")
+                stamp = low[0].get("value") if low else None
+            source = None
+            if code is not None and code.get("code") is not None:
+                source = "|".join(v for v in (code.get("code"), code.get("codeSystem")) if v is not None)
+            date = (f"{stamp[:4]}-{stamp[4:6]}-{stamp[6:8]}"
+                    if stamp and re.match(r"^\d{8}", stamp) else None)
+            out.append((source, value.get("value") if value is not None else None,
+                        value.get("unit") if value is not None else None, date))
+    return out
+
+
+@pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
+def test_measurement_records_match_a_python_parse(spark, data_root, data_set):
+    from cdmspark.mappings import VITAL_SIGNS
+    from cdmspark.plans.ingest import Lookups, files_to_records
+
+    data_dir = os.path.join(data_root, data_set)
+    files = read_table(spark, data_dir, "ccda_files")
+    recs = files_to_records(files, Lookups.from_dir(spark, data_dir)).where(
+        "cfg_name = 'Measurement_vital_signs'").collect()
+    got = {}
+    for r in recs:
+        f = {x["field_name"]: x["field_value"] for x in r["fields"]}
+        got[(r["path"], r["doc_index"], r["ordinal"])] = (
+            f["measurement_source_value"], f["value_source_value"], f["unit_source_value"],
+            f["measurement_date"])
+    want = {}
+    for path, content in listed_python(python_files(spark, data_dir)):
+        try:
+            text = content.decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        for i, span in enumerate(SPAN.findall(text)):
+            for j, m in enumerate(brute_measurements(span, set(VITAL_SIGNS))):
+                want[(path, i, j)] = m
+    assert got == want
+    assert want
