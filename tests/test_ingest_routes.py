@@ -56,3 +56,29 @@ def test_record_ids_match_a_python_digest(spark, data_root):
         values = [r["id_root"], r["id_extension"], r["code"], r["code_system"], r["value"]]
         enc = "".join("N;" if v is None else f"{len(v)}:{v};" for v in values)
         assert r["record_id"] == int(hashlib.sha256(enc.encode()).hexdigest()[:15], 16)
+
+
+def test_elements_without_ids_get_distinct_stable_ids(spark, data_root):
+    from pyspark.sql import functions as F
+
+    # A made-up document: two problem entries without any id, one with an id.
+    xml = (
+        '<ClinicalDocument xmlns="urn:hl7-org:v3"><component><structuredBody><component><section>'
+        '<templateId root="2.16.840.1.113883.10.20.22.2.5.1"/>'
+        '<entry><act><code code="A1" codeSystem="S"/><effectiveTime value="20200101"/></act></entry>'
+        '<entry><act><code code="A2" codeSystem="S"/><effectiveTime value="20200102"/></act></entry>'
+        '<entry><act><id root="r" extension="x"/><code code="A3" codeSystem="S"/></act></entry>'
+        '</section></component></structuredBody></component></ClinicalDocument>'
+    )
+    files = spark.createDataFrame([("doc.xml", len(xml), 1, bytearray(xml.encode()))],
+                                  "path string, size bigint, modified bigint, content binary")
+    lookups = Lookups.from_dir(spark, os.path.join(data_root, "sf0.001"))
+
+    def ids():
+        recs = files_to_records(files, lookups).where(F.col("domain_name") == "Condition")
+        field = F.filter("fields", lambda f: f.field_name == "condition_occurrence_id")[0]
+        return sorted(r[0] for r in recs.select(field.field_value).collect())
+
+    first = ids()
+    assert len(first) == 3 and len(set(first)) == 3
+    assert ids() == first
