@@ -167,3 +167,24 @@ def test_strict_type_check_names_domain_mapping_and_column(spark):
     with pytest.raises(ValueError, match="Person.*Person_main.*year_of_birth"):
         assert_types(eav)
     assert_types(eav.where("key_value = 'k2'"))
+
+
+def test_running_total_does_not_depend_on_slices(spark):
+    from cdmspark.operators.quality import running_total
+
+    rows = [("A" if i % 3 else "B", None if i % 11 == 0 else f"f{i % 17:02d}", f"c{i % 4}", i % 5 + 1)
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "domain string, filename string, config string, n bigint") \
+        .groupBy("domain", "filename", "config").agg(F.sum("n").alias("n"))
+    want = {}
+    for domain in ("A", "B"):
+        part = sorted((r for r in df.collect() if r["domain"] == domain),
+                      key=lambda r: ((r["filename"] is not None, r["filename"] or ""), r["config"]))
+        total = 0
+        for r in part:
+            total += r["n"]
+            want[(domain, r["filename"], r["config"])] = total
+    for buckets in (1, 3, 7):
+        got = {(r["domain"], r["filename"], r["config"]): r["total"]
+               for r in running_total(df, "domain", ["filename", "config"], "n", "total", buckets).collect()}
+        assert got == want, buckets
