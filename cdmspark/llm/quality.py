@@ -26,6 +26,9 @@ THRESHOLD = 0.3
 #: Shares are small numbers; this brings them to the scale that the updates' rates suit.
 VALUE_SCALE = 20.0
 
+#: Stands for every pair of equal tokens, so that stuttering is learnt whatever the word.
+_REPEATED = np.uint64(xxhash.xxh64_intdigest(b"repeated token"))
+
 _BYTES = np.arange(256)
 _ALPHANUMERIC = (_BYTES >= 128) | np.isin(_BYTES, np.frombuffer(
     b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8))
@@ -40,6 +43,7 @@ def ngram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashed = np.array([xxhash.xxh64_intdigest(t) for t in distinct.to_pylist()], np.uint64)[codes]
     pair = hashed.copy()
     pair[:-1] = pair[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashed[1:]
+    pair[:-1][hashed[:-1] == hashed[1:]] = _REPEATED
     last = tokens.first[1:][np.diff(tokens.first) > 0] - 1
     pair[last] = hashed[last]
     return (np.stack([hashed, pair], axis=1) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), tokens.first
