@@ -177,11 +177,19 @@ def exact_duplicates(
     classed = table.join(collided.withColumn("collided", F.lit(True)), key, "left").withColumn(
         "variant", F.when(F.col("collided"), F.col("text_sha256")).otherwise("")
     )
-    groups = classed.groupBy(*key, "variant").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    return classed.join(groups, [*key, "variant"]).select(
+    repeated = store.write(
+        classed.groupBy(*key, "variant")
+        .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+        .where("group_size > 1"),
+        "groups",
+    )
+    result = classed.join(repeated, [*key, "variant"], "left").withColumn(
+        "keep_id", F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
+    )
+    return result.select(
         F.col("id").alias(id_column),
         "keep_id",
-        "group_size",
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256",
     )

@@ -6,12 +6,14 @@ made by the CRC-32 of an id's text, so they are the same in every run and langua
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import exact_duplicates, quality, simhash
+from . import exact_duplicates, packing, quality, simhash
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
@@ -47,3 +49,17 @@ def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the component of near copies that it belongs to."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"), run_store(spark, "document-near-copies"))
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, which is the one named by ``TOKENIZER_DIR`` unless given."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in training sequences, with as little padding as possible."""
+    return packing.pack_documents(
+        read_table(spark, data_dir, "documents"),
+        run_store(spark, "packed-documents"),
+        tokenizer_path("byte_bpe_50k.json"),
+    )
