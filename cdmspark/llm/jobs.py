@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import exact_duplicates, packing, quality, simhash
+from . import exact_duplicates, packing, passages, quality, simhash
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
@@ -63,3 +63,11 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         run_store(spark, "packed-documents"),
         tokenizer_path("byte_bpe_50k.json"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document recurs in the corpus, and the digest of what is left of it."""
+    kept = passages.remove_repeated_passages(
+        read_table(spark, data_dir, "documents"), run_store(spark, "repeated-passages")
+    )
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import Store
 from .components import connected_components, forest
-from .texts import LOWER_TABLE
+from .texts import LOWER_TABLE, whole_keys
 
 HASH_SEED = 42
 #: Reference fingerprints of the distance table.
@@ -110,23 +110,8 @@ def _link_rows(max_bits: int):
         return pa.RecordBatch.from_pydict({"a": values[a], "b": values[b]})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by bucket; an unfinished bucket waits for the next batch."""
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        for batch in batches:
-            bucket, prints = batch["bucket"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)
-            if not len(bucket):
-                continue
-            last = int(np.searchsorted(bucket, bucket[-1]))
-            if last:
-                waiting.append((bucket[:last], prints[:last]))
-                yield links(*map(np.concatenate, zip(*waiting, strict=True)))
-                waiting = []
-            elif waiting and waiting[-1][0][-1] != bucket[0]:
-                yield links(*map(np.concatenate, zip(*waiting, strict=True)))
-                waiting = []
-            waiting.append((bucket[last:], prints[last:]))
-        if waiting:
-            yield links(*map(np.concatenate, zip(*waiting, strict=True)))
+        for table in whole_keys(batches, "bucket"):
+            yield links(table["bucket"].to_numpy(), table["fingerprint"].to_numpy().view(np.uint64))
 
     return run
 

@@ -40,6 +40,24 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
             yield batch.slice(low, high - low)
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of batches sorted by ``key``, cut anew so that rows of one key stay together."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if waiting and (last or waiting[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and where each text begins (with the end as last entry)."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
