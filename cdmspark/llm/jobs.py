@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import exact_duplicates, packing, passages, quality, simhash
+from . import exact_duplicates, packing, passages, quality, sampling, simhash
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
@@ -71,3 +71,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents"), run_store(spark, "repeated-passages")
     )
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
+    compared = sampling.successor_comparison(read_table(spark, data_dir, "documents"))
+    return compared.withColumn("edited_sha256", F.sha2("edited_text", 256)).drop("edited_text")
