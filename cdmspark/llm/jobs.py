@@ -8,17 +8,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import exact_duplicates, packing, passages, quality, sampling, simhash
+from . import exact_duplicates, languages, packing, passages, quality, sampling, simhash, urls
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
 FOLDS = 5
 
+#: Curated verdicts on hosts and paths, with their subdomains.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def held_out(id_column: str, folds: int) -> Column:
+    """Whether a row is in the fold that no model learns from; rows without an id are not."""
+    return F.coalesce(crc_remainder(id_column, folds) == 0, F.lit(False)).alias("held_out")
+
 
 def quality_model(documents: DataFrame, labels: DataFrame):
     """A quality model from the labelled documents outside the held-out fold."""
@@ -33,7 +47,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality_model(documents, read_table(spark, data_dir, "labels"))
     return quality.quality_scores(documents, model).select(
         "doc_id",
-        F.coalesce(crc_remainder("doc_id", FOLDS) == 0, F.lit(False)).alias("held_out"),
+        held_out("doc_id", FOLDS),
         "score",
         (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"),
     )
@@ -77,3 +91,22 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
     compared = sampling.successor_comparison(read_table(spark, data_dir, "documents"))
     return compared.withColumn("edited_sha256", F.sha2("edited_text", 256)).drop("edited_text")
+
+
+def language_model(documents: DataFrame) -> languages.LanguageModel:
+    """A language model from documents of known language outside the held-out fold."""
+    found = languages.training_texts(documents.where(crc_remainder("doc_id", FOLDS) != 0)).toArrow()
+    texts = [t.encode() for t in found["text"].to_pylist()]
+    return languages.fit_languages(texts, found["language"].to_pylist())
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, with whether its own language could have been learnt from."""
+    documents = read_table(spark, data_dir, "documents")
+    found = languages.document_languages(documents, language_model(documents))
+    return found.select("doc_id", held_out("doc_id", FOLDS), "lang_pred", "score")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), run_store(spark, "url-verdicts"), URL_RULES)
