@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import exact_duplicates, languages, packing, passages, quality, sampling, simhash, urls
+from . import exact_duplicates, languages, packing, passages, pieces, quality, sampling, simhash, urls
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
@@ -110,3 +110,19 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return urls.judge_urls(read_table(spark, data_dir, "pages"), run_store(spark, "url-verdicts"), URL_RULES)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text again."""
+    table = pieces.PieceTable.read(tokenizer_path("piece_bpe_32k.model"))
+    documents = read_table(spark, data_dir, "documents").select(
+        F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("row"), "text"
+    )
+    encoded = pieces.encode_texts(documents, table, "row")
+    decoded = pieces.decode_ids(encoded.select(F.struct("row", "ids").alias("row"), "ids"), table, "row")
+    return decoded.select(
+        "row.row.doc_id",
+        "row.ids",
+        F.size("row.ids").alias("n_tokens"),
+        F.sha2("text", 256).eqNullSafe(F.col("row.row.digest")).alias("restored"),
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from .texts import distinct_spans, slices, text_bytes
+from .texts import distinct_spans, gathered, slices, text_bytes
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -61,10 +61,8 @@ def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     encoded = [e.ids for e in tokenizer.encode_batch(distinct.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-    count = sizes[codes]
-    ends = np.concatenate([[0], np.cumsum(count)])
-    place = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], count)
-    return ids[place], ends[first]
+    ids, ends = gathered(ids, sizes, codes)
+    return ids, ends[first]
 
 
 def _piece_rows(tokenizer_json: str, capacity: int):

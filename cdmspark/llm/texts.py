@@ -129,3 +129,14 @@ def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the values of each text's words; 0 for a text without words."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
     return total[first[1:]] - total[first[:-1]]
+
+
+def gathered(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of varying size, looked up by code and put in a row; and where each begins, with the end last.
+
+    Row ``i`` of the table is ``sizes[i]`` entries of ``flat``.
+    """
+    count = sizes[codes]
+    ends = np.concatenate([[0], np.cumsum(count)])
+    place = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], count)
+    return flat[place], ends
