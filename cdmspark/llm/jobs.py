@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import exact_duplicates, languages, packing, passages, pieces, quality, sampling, simhash, urls
+from . import attention, exact_duplicates, languages, packing, passages, pieces, quality, sampling, simhash, urls
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
@@ -126,3 +126,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("row.ids").alias("n_tokens"),
         F.sha2("text", 256).eqNullSafe(F.col("row.row.digest")).alias("restored"),
     )
+
+
+def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", (crc_remainder("doc_id", 10) != 0).alias("learn")
+    )
+    scored = attention.corpus_scores(
+        documents, run_store(spark, "model-scores"), tokenizer_path("byte_bpe_50k.tiktoken"), "learn"
+    )
+    return scored.withColumn("held_out", held_out("doc_id", 10))
