@@ -10,7 +10,7 @@ Rules:
   zero (``2.7`` gives 2, ``-2.7`` gives -2).  Out of range gives null.  Exponents are not integers.
 * bigint: the same rule, parsed exactly (never by way of a double).
 * float, double: a decimal number with an optional exponent.  ``NaN`` and ``Infinity`` are not.
-* date: an ISO ``yyyy-mm-dd`` prefix; any time and offset after it are ignored.  A compact
+* date: ISO ``yyyy-mm-dd``; a time and offset after it are ignored, other text gives null.  A compact
   ``yyyymmdd`` value is null, as is an impossible date.
 * wall-clock timestamp: the date and ``hh:mm[:ss[.fff]]`` clock reading, with any UTC offset
   dropped.  A date alone gives midnight.
@@ -30,8 +30,10 @@ STRICT_INT_TEXT = r"^\s*([+-]?\d+)\s*$"
 DECIMAL_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
 DATE_PREFIX = r"^\s*(\d{4}-\d{2}-\d{2})"
 CLOCK_PREFIX = r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
+CLOCK_TAIL = r"\s*(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\s*$"
+CLOCK_TEXT = CLOCK_PREFIX.removesuffix(")?") + CLOCK_TAIL
 DATETIME_PREFIX = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
-OFFSET_SUFFIX = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*([+-])(\d{2}):?(\d{2})\s*$"
+OFFSET_SUFFIX = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?\s*([+-])(\d{2})(?::?(\d{2}))?\s*$"
 
 
 def _c(col: Column | str) -> Column:
@@ -65,9 +67,9 @@ def to_fractional(col: Column | str, type_name: str = "double") -> Column:
 
 
 def to_date(col: Column | str) -> Column:
-    """Date from an ISO ``yyyy-mm-dd`` prefix; time and offset are ignored."""
+    """Date from ISO text; a clock time and offset after it are ignored, other text is a failure."""
     c = _c(col)
-    return F.when(c.rlike(DATE_PREFIX), F.regexp_extract(c, DATE_PREFIX, 1).try_cast("date"))
+    return F.when(c.rlike(CLOCK_TEXT), F.regexp_extract(c, DATE_PREFIX, 1).try_cast("date"))
 
 
 def _clock_text(c: Column) -> Column:
@@ -79,7 +81,7 @@ def _clock_text(c: Column) -> Column:
 def to_wall_clock(col: Column | str) -> Column:
     """Timestamp without time zone: the clock reading as written, any UTC offset dropped."""
     c = _c(col)
-    return F.when(c.rlike(CLOCK_PREFIX), _clock_text(c).try_cast("timestamp_ntz"))
+    return F.when(c.rlike(CLOCK_TEXT), _clock_text(c).try_cast("timestamp_ntz"))
 
 
 def utc_offset_minutes(col: Column | str) -> Column:
@@ -87,7 +89,7 @@ def utc_offset_minutes(col: Column | str) -> Column:
     c = _c(col)
     sign = F.when(F.regexp_extract(c, OFFSET_SUFFIX, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hours = F.regexp_extract(c, OFFSET_SUFFIX, 2).try_cast("int")
-    minutes = F.regexp_extract(c, OFFSET_SUFFIX, 3).try_cast("int")
+    minutes = F.coalesce(F.regexp_extract(c, OFFSET_SUFFIX, 3).try_cast("int"), F.lit(0))
     return F.when(c.rlike(OFFSET_SUFFIX), sign * (hours * 60 + minutes)).otherwise(F.lit(0))
 
 
@@ -133,7 +135,7 @@ def fits_type(col: Column | str, type_name: str) -> Column:
     if type_name in ("float", "double"):
         return c.rlike(DECIMAL_TEXT)
     if type_name == "date":
-        return to_date(c).isNotNull()
+        return F.regexp_extract(c, DATE_PREFIX, 1).try_cast("date").isNotNull()
     if type_name == "timestamp_ntz":
         return is_valid_datetime(c)
     return F.lit(True)

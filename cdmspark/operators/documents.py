@@ -24,7 +24,8 @@ _CHECK_SCHEMA = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "valueTag": "_text"}
+XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "valueTag": "_text",
+               "ignoreSurroundingSpaces": "false"}
 
 
 def document_spans(text: Column) -> Column:

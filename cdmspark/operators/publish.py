@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import TableSpec
-from .joins import fits_broadcast
 
 
 def has_required(spec: TableSpec):
@@ -26,18 +25,15 @@ def add_concept_names(df: DataFrame, concept: DataFrame,
     """Left-join the dictionary once per concept column to add its name.
 
     ``concept_id`` is unique, so no row multiplies; a missing id or an id absent from the
-    dictionary gives a null name.  The dictionary is broadcast when its size is proven small.
+    dictionary gives a null name.
     """
     if not pairs:
         return df
     names = concept.select("concept_id", "concept_name")
-    small = fits_broadcast(names)
     out = df
     for id_col, name_col in pairs:
         key = f"_{name_col}_id"
         lookup = names.select(F.col("concept_id").alias(key), F.col("concept_name").alias(name_col))
-        if small:
-            lookup = F.broadcast(lookup)
         out = out.join(lookup, F.col(id_col) == F.col(key), "left").drop(key)
     return out
 

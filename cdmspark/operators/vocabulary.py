@@ -8,9 +8,8 @@ Three crosswalks exist:
   race and ethnicity, matched as bare codes within one code system each;
 * visit crosswalk, the same shape, for visit codes packed ``system|code``.
 
-Every match is an equi-join.  Lookup sides pass through :func:`bounded_broadcast`, so they are
-broadcast when their size is proven small and shuffled otherwise.  Matching is exact: case and
-white space matter.  One-to-many codes multiply rows by design.
+Every match is an equi-join, and Spark broadcasts a lookup side when its size allows.  Matching is
+exact: case and white space matter.  One-to-many codes multiply rows by design.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from ..functions.casting import to_integral, to_strict_integral
 from ..functions.codes import split_packed
 from ..tables import EVENT_TABLES, TABLES, TableSpec
 from .eav import field_of_domain, record_fields
-from .joins import bounded_broadcast, fits_broadcast
 
 _CODE = "_code"
 _SYSTEM = "_system"
@@ -53,7 +51,7 @@ def map_codes(df: DataFrame, code_xwalk: DataFrame, spec: TableSpec) -> DataFram
         F.col("target_concept_id").alias("_target_concept"),
     )
     how = "inner" if rule.domain is not None else "left"
-    joined = keyed.join(bounded_broadcast(lookup), [_CODE, _SYSTEM], how)
+    joined = keyed.join(lookup, [_CODE, _SYSTEM], how)
     replaced = {rule.concept_col: F.col("_target_concept")}
     if rule.source_concept_col and rule.domain is not None:
         replaced[rule.source_concept_col] = F.col("_source_concept")
@@ -72,7 +70,7 @@ def map_visit_codes(df: DataFrame, visit_xwalk: DataFrame, spec: TableSpec) -> D
         F.col("src_cd").alias(_CODE),
         concept_text().alias("_target_concept"),
     )
-    joined = keyed.join(bounded_broadcast(lookup), [_SYSTEM, _CODE], "left")
+    joined = keyed.join(lookup, [_SYSTEM, _CODE], "left")
     return joined.select(
         *[(F.col("_target_concept") if c == rule.concept_col else F.col(c)).alias(c)
           for c in spec.names]
@@ -86,7 +84,6 @@ def map_value_sets(df: DataFrame, valueset_xwalk: DataFrame, spec: TableSpec) ->
     multiply the row.
     """
     lookup_all = valueset_xwalk.select("codeSystem", "src_cd", concept_text().alias("_concept"))
-    small = fits_broadcast(lookup_all)
     out = df
     renamed = {}
     for i, (source_col, system, target_col) in enumerate(spec.vocab.valuesets):
@@ -94,8 +91,6 @@ def map_value_sets(df: DataFrame, valueset_xwalk: DataFrame, spec: TableSpec) ->
         lookup = lookup_all.where(F.col("codeSystem") == F.lit(system)).select(
             F.col("src_cd").alias(code_col), F.col("_concept").alias(concept_col)
         )
-        if small:
-            lookup = F.broadcast(lookup)
         out = out.join(lookup, F.col(source_col) == F.col(code_col), "left").drop(code_col)
         renamed[target_col] = concept_col
     return out.select(
@@ -182,7 +177,7 @@ def resolve_concepts(records: DataFrame, code_xwalk: DataFrame) -> DataFrame:
         F.col("src_code").alias(_CODE),
         F.col("target_domain_id").alias("domain_name"),
     ).agg(F.min("target_concept_id").cast("int").alias("concept_id"))
-    return records.join(bounded_broadcast(best, bounded_by=[code_xwalk]),
+    return records.join(best,
                         [_SYSTEM, _CODE, "domain_name"], "left")
 
 
@@ -202,8 +197,8 @@ def unmapped_codes(records: DataFrame, code_xwalk: DataFrame) -> DataFrame:
         F.col("src_vocab_code_system").alias(_SYSTEM), F.col("src_code").alias(_CODE),
         F.col("target_domain_id").alias("domain_name"),
     ).distinct().withColumn("_in_domain", F.lit(True))
-    looked = counted.join(bounded_broadcast(keys, bounded_by=[code_xwalk]), [_SYSTEM, _CODE],
-                          "left").join(bounded_broadcast(in_domain, bounded_by=[code_xwalk]),
+    looked = counted.join(keys, [_SYSTEM, _CODE],
+                          "left").join(in_domain,
                                        [_SYSTEM, _CODE, "domain_name"], "left")
     reason = (
         F.when(F.col("source_value").isNull(), F.lit("no_value"))

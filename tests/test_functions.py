@@ -83,3 +83,9 @@ def test_completeness_counts_populated_fields(spark):
     df = spark.createDataFrame([(1, None, "", -1), (0, 5, "x", 2)], "a int, b int, s string, c int")
     score = codes.completeness([("a", "int"), ("b", "int"), ("s", "string"), ("c", "int")])
     assert [r[0] for r in df.select(score).collect()] == [-1, -4]
+
+
+def test_text_after_a_date_is_a_failure_and_short_offsets_count(spark):
+    row = spark.sql("select '2020-01-023' a, '2020-01-02 abc' b, '2020-01-02T10:00:00-05' c").select(
+        casting.to_date("a"), casting.to_wall_clock("b"), casting.to_utc_instant("c").cast("string")).first()
+    assert tuple(row) == (None, None, "2020-01-02 15:00:00")

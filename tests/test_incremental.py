@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdmspark.plans.ingest import (AppendOnlyRefused, Lookups, archive_step, eav_batch_store,
-                                   ingest_step, ARCHIVE_SCHEMA)
+                                   files_to_eav, ingest_step, ARCHIVE_SCHEMA)
 from cdmspark.sources.batch_store import BatchStore
 from cdmspark.streaming.ingest_stream import drain
 from cdmspark.sources.tables import read_table
@@ -173,3 +173,52 @@ def test_folder_reader_lists_like_the_file_table(spark):
     assert got == sorted((r["path"], r["size"], r["modified"]) for r in rows)
     contents = {r["path"]: bytes(r["content"]) for r in read_folder(spark, root, glob="*.xml").collect()}
     assert contents == {r["path"]: bytes(r["content"]) for r in rows}
+
+
+def test_retry_without_its_files_stops_before_writing(spark, lookups, monkeypatch):
+    store = eav_batch_store(spark, tempfile.mkdtemp(prefix="run-"))
+    with monkeypatch.context() as m:
+        m.setattr(BatchStore, "commit_batch", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_step(made_up_files(spark, 2), lookups, store)
+    with pytest.raises(ValueError, match="in/f000.xml"):
+        ingest_step(made_up_files(spark, 2, start=50), lookups, store)
+    assert store.ledger().count() == 0
+
+
+def test_failed_reset_keeps_earlier_data(spark, lookups, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-")
+    ingest_step(made_up_files(spark, 2), lookups, eav_batch_store(spark, root))
+    before = eav_batch_store(spark, root).data().count()
+    with monkeypatch.context() as m:
+        m.setattr(BatchStore, "commit_batch", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_step(made_up_files(spark, 1), lookups, eav_batch_store(spark, root), reset=True)
+    assert eav_batch_store(spark, root).data().count() == before > 0
+    ingest_step(made_up_files(spark, 1), lookups, eav_batch_store(spark, root), reset=True)
+    assert paths(eav_batch_store(spark, root).ledger()) == ["in/f000.xml"]
+
+
+def test_no_batch_size_takes_all_files(spark, lookups):
+    for size in (0, None):
+        store = eav_batch_store(spark, tempfile.mkdtemp(prefix="run-"))
+        assert ingest_step(made_up_files(spark, 3), lookups, store, batch_size=size).count() == 3
+
+
+def test_all_address_lines_and_drug_end_dates_are_kept(spark, lookups):
+    # A made-up document with a three-line address and two medications, one with an end.
+    body = (
+        '<ClinicalDocument xmlns="urn:hl7-org:v3"><recordTarget><patientRole><id root="r" extension="p"/><addr>'
+        "<streetAddressLine>1 Sample Way</streetAddressLine><streetAddressLine>Floor 2</streetAddressLine>"
+        "<streetAddressLine>Room 3</streetAddressLine></addr></patientRole></recordTarget>"
+        "<component><structuredBody><component><section>"
+        '<templateId root="2.16.840.1.113883.10.20.22.2.1.1"/>'
+        '<entry><substanceAdministration><id root="a"/><effectiveTime><low value="20200102"/><high value="20200203"/>'
+        '</effectiveTime></substanceAdministration></entry><entry><substanceAdministration><id root="b"/>'
+        '<effectiveTime value="20200304"/></substanceAdministration></entry>'
+        "</section></component></structuredBody></component></ClinicalDocument>"
+    ).encode()
+    files = spark.createDataFrame([("in/a.xml", len(body), 1, bytearray(body))], FILES)
+    rows = [(r["field_name"], r["field_value"]) for r in files_to_eav(files, lookups).collect()]
+    assert ("address_2", "Floor 2, Room 3") in rows
+    assert sorted(v for k, v in rows if k == "drug_exposure_end_date") == ["2020-02-03", "2020-03-04"]

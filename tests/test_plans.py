@@ -36,19 +36,3 @@ def test_reports_stay_in_the_jvm(spark, data_root):
                 eav_reports.eav_type_violations):
         plan = plan_text(job(spark, data_dir))
         assert not any(node in plan for node in PYTHON_NODES)
-
-
-def test_broadcast_only_under_a_proven_bound(spark):
-    from cdmspark.operators.joins import bounded_broadcast
-
-    small = spark.range(5)
-    big_input = spark.range(50)
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(bounded_broadcast(small, max_rows=10))
-    assert not hinted(bounded_broadcast(small, max_rows=2))
-    derived = big_input.groupBy((big_input.id % 5).alias("k")).count()
-    assert not hinted(bounded_broadcast(derived, max_rows=10, bounded_by=[big_input]))
-    assert hinted(bounded_broadcast(derived, max_rows=100, bounded_by=[big_input]))
