@@ -25,7 +25,7 @@ TRAINING_TEXTS = 2000
 #: Prediction for a text without any letter.
 UNDETERMINED = "und"
 #: Text whose words are followed side by side; many texts at once make up for the steps word by word.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 6 << 20
 
 
 @dataclass

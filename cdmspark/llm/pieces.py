@@ -18,13 +18,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import distinct_spans, gathered, slices, text_bytes
 
 MARK = "▁"
-_SLICE_BYTES = 12 << 20
+#: Texts that are decoded together.
+_DECODED = 500
+#: Remembered pairs of pieces; beyond that, memory starts afresh.
+_PAIRS = 1 << 18
 
 
 @dataclass
@@ -78,6 +82,8 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; cheapest when the words are sorted."""
+        if len(self.follows) > _PAIRS:
+            self.follows.clear()
         ranks, follows, encoded = self.ranks, self.follows, []
         before, last = "", [""]  # last[i]: the last piece of the encoding of the first i letters
         for word in words:
@@ -132,7 +138,7 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(table)
         for batch in batches:
-            for part in slices(batch, "text", _SLICE_BYTES):
+            for part in slices(batch, "text"):
                 known = part["text"].is_valid()
                 texts = [b" " + t if t else b"" for t in part["text"].cast(pa.binary()).to_pylist()]
                 data, offsets = text_bytes(pa.array(texts, pa.large_binary()))
@@ -147,7 +153,7 @@ def encode_texts(
                 flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))
                 ids, ends = gathered(flat, sizes, codes)
                 bounds = ends[np.searchsorted(start, offsets)].astype(np.int32)
-                found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids), mask=pa.compute.invert(known))
+                found = pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids), mask=pc.invert(known))
                 yield pa.RecordBatch.from_arrays([part["id"], found], ["id", "ids"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -163,12 +169,21 @@ def decode_ids(encoded: DataFrame, table: PieceTable, id_column: str = "doc_id",
             bytes([int(p[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", p) else p.replace(MARK, " ").encode()
             for p in table.pieces
         ]
+        sizes = np.fromiter(map(len, spelt), np.int64, len(spelt))
+        letters = np.frombuffer(b"".join(spelt), np.uint8)
         for batch in batches:
-            texts = [
-                None if ids is None else b"".join([spelt[i] for i in ids]).removeprefix(b" ").decode(errors="replace")
-                for ids in batch["ids"].to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string())], ["id", "text"])
+            for at in range(0, batch.num_rows, _DECODED):
+                part = batch.slice(at, _DECODED)
+                flat = part["ids"].flatten().to_numpy()
+                data, ends = gathered(letters, sizes, flat)
+                count = pc.fill_null(pc.list_value_length(part["ids"]), 0).to_numpy()
+                bounds = ends[np.concatenate([[0], np.cumsum(count)])].tolist()
+                whole, known = data.tobytes(), part["ids"].is_valid().to_pylist()
+                texts = [
+                    whole[low:high].removeprefix(b" ").decode(errors="replace") if there else None
+                    for low, high, there in zip(bounds, bounds[1:], known, strict=False)
+                ]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(texts, pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
     id_type = rows.schema["id"].dataType.simpleString()

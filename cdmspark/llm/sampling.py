@@ -21,7 +21,7 @@ from .texts import slices, split_words, whole_keys
 
 PLACES = 64
 #: Text of one part of a document sequence, about.
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 #: Words whose variables are drawn at a time, to bound memory.
 _DRAWN = 1 << 14
 
