@@ -27,6 +27,8 @@ from .texts import distinct_spans, gathered, slices, text_bytes
 MARK = "▁"
 #: Texts that are decoded together.
 _DECODED = 500
+#: Words whose encodings are remembered from one slice of text to the next, about.
+_WORDS = 1 << 17
 #: Remembered pairs of pieces; beyond that, memory starts afresh.
 _PAIRS = 1 << 18
 
@@ -59,6 +61,7 @@ class WordEncoder:
         self.longest = max(map(len, table.ranks), default=1)
         self.follows: dict[tuple[str, str], bool] = {}
         self.whole: dict[str, bool] = {}
+        self.known: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
         """The encoding by its definition: join the neighbours with the best rank until none can be joined."""
@@ -84,9 +87,14 @@ class WordEncoder:
         """Ids of each word; cheapest when the words are sorted."""
         if len(self.follows) > _PAIRS:
             self.follows.clear()
+        if len(self.known) > _WORDS:
+            self.known.clear()
         ranks, follows, encoded = self.ranks, self.follows, []
         before, last = "", [""]  # last[i]: the last piece of the encoding of the first i letters
         for word in words:
+            if (ids := self.known.get(word)) is not None:
+                encoded.append(ids)
+                continue
             shared = 0
             for a, b in zip(before, word, strict=False):
                 if a != b:
@@ -109,7 +117,8 @@ class WordEncoder:
                 else:  # a letter that the model lacks
                     ids += [self.table.byte_ids[b] for b in reversed(piece.encode())]
                 at -= len(piece)
-            encoded.append(ids[::-1])
+            self.known[word] = ids[::-1]
+            encoded.append(self.known[word])
         return encoded
 
 
