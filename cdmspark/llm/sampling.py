@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import slices, split_words, whole_keys
+from .texts import single_keys, slices, split_words
 
 PLACES = 64
 #: Text of one part of a document sequence, about.
@@ -143,7 +143,7 @@ def successor_comparison(documents: DataFrame, id_column: str = "doc_id", text_c
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_keys(batches, "part"):
+        for table in single_keys(batches, "part"):
             guests = table["guest"].to_numpy()
             own = int(np.searchsorted(guests, True))
             table = table.slice(0, own + 1).combine_chunks()  # one guest is enough

@@ -41,7 +41,10 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
 
 
 def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of batches sorted by ``key``, cut anew so that rows of one key stay together."""
+    """The rows of batches sorted by ``key``, cut anew so that rows of one key stay together.
+
+    A table may hold several keys; see :func:`single_keys`.
+    """
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
@@ -58,6 +61,14 @@ def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         yield pa.Table.from_batches(waiting)
 
 
+def single_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of batches sorted by ``key``, one table for each key."""
+    for table in whole_keys(batches, key):
+        edges = [0, *(np.flatnonzero(np.diff(table[key].to_numpy())) + 1).tolist(), table.num_rows]
+        for low, high in zip(edges, edges[1:], strict=False):
+            yield table.slice(low, high - low)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts in a row, and where each text begins (with the end as last entry)."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
