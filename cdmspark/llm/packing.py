@@ -33,6 +33,8 @@ END_ID = 0
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Lead bytes of two-byte characters none of which is white space.
 _PLAIN_PAIR = (np.arange(256) >= 0xC3) & (np.arange(256) <= 0xDF)
+#: Stretches of text that are encoded in one go.
+_JOINED = 2000
 #: How far the key of a place in the plan is shifted to hold the length above the rank.
 _RANK_BITS = 44
 
@@ -53,15 +55,56 @@ def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return start, np.searchsorted(start, offsets)
 
 
-def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def token_widths(tokenizer) -> np.ndarray:
+    """The bytes of text that each id of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    widths[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one letter for each byte
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(token.content.encode())
+    return widths
+
+
+def _apart(spans: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all spans in a row, and how many each has."""
+    encoded = [e.ids for e in tokenizer.encode_batch_fast(spans.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+
+def _joined(spans: pa.Array, tokenizer, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for spans between which a cut is safe in any order.
+
+    Many are encoded as one text, which costs far less; the widths of the ids tell where each begins.
+    """
+    data, offsets = text_bytes(spans)
+    edges = [*range(0, len(spans), _JOINED), len(spans)]
+    texts = [data[offsets[a] : offsets[b]].tobytes().decode() for a, b in zip(edges, edges[1:], strict=False)]
+    encoded = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+    ends = np.concatenate([[0], np.cumsum(widths[ids])])
+    first = np.searchsorted(ends, offsets)
+    if ends[-1] != len(data) or (ends[first] != offsets).any():  # a tokenizer that alters the text
+        return _apart(spans, tokenizer)
+    return ids, np.diff(first)
+
+
+def token_ids(texts: pa.Array, tokenizer, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and where each text's begin; repeated words are encoded once."""
     data, offsets = text_bytes(texts)
     start, first = _segments(data, offsets)
     distinct, codes = distinct_spans(data, start, np.append(start[1:], len(data)) if len(start) else start)
-    encoded = [e.ids for e in tokenizer.encode_batch(distinct.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))
-    ids, ends = gathered(ids, sizes, codes)
+    inner = np.ones(len(start), bool)  # begins with white space and ends with another character
+    filled = np.flatnonzero(np.diff(first))
+    inner[first[filled]] = inner[first[filled + 1] - 1] = False
+    joinable = np.zeros(len(distinct), bool)
+    joinable[codes[inner]] = True
+    order = np.argsort(~joinable, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    parts = [_joined(distinct.filter(pa.array(joinable)), tokenizer, widths), _apart(distinct.filter(pa.array(~joinable)), tokenizer)]
+    flat, sizes = (np.concatenate(columns) for columns in zip(*parts, strict=True))
+    ids, ends = gathered(flat, sizes, place[codes])
     return ids, ends[first]
 
 
@@ -71,10 +114,11 @@ def _piece_rows(tokenizer_json: str, capacity: int):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
+        widths = token_widths(tokenizer)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                ids, bounds = token_ids(part["text"], tokenizer)
+                ids, bounds = token_ids(part["text"], tokenizer, widths)
                 rows = []
                 for i, (low, high) in enumerate(zip(bounds.tolist(), bounds[1:].tolist(), strict=False)):
                     own = np.append(ids[low:high], np.uint32(END_ID)).astype("<u4")
