@@ -28,7 +28,9 @@ MARK = "▁"
 #: Texts that are decoded together.
 _DECODED = 500
 #: Words whose encodings are remembered from one slice of text to the next, about.
-_WORDS = 1 << 17
+_WORDS = 1 << 18
+#: Bytes of text whose words are sorted together; more text shares more words and prefixes.
+_SORTED_BYTES = 8 << 20
 #: Remembered pairs of pieces; beyond that, memory starts afresh.
 _PAIRS = 1 << 18
 
@@ -60,7 +62,6 @@ class WordEncoder:
         self.table, self.ranks = table, table.ranks
         self.longest = max(map(len, table.ranks), default=1)
         self.follows: dict[tuple[str, str], bool] = {}
-        self.whole: dict[str, bool] = {}
         self.known: dict[str, list[int]] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -73,15 +74,10 @@ class WordEncoder:
             i = min(ranked)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
-    def _reached(self, piece: str) -> bool:
-        if (known := self.whole.get(piece)) is None:
-            known = self.whole[piece] = self.merged(piece) == [piece]
-        return known
-
     def _may_follow(self, left: str, right: str) -> bool:
-        if (known := self.follows.get((left, right))) is None:
-            known = self.follows[left, right] = self.merged(left + right) == [left, right]
-        return known
+        """Whether ``right`` may stand after ``left``, or first in a word if that is empty; remembered."""
+        fits = self.follows[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+        return fits
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; cheapest when the words are sorted."""
@@ -102,11 +98,14 @@ class WordEncoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(end - self.longest, 0), end):
+                # One start fits.  Mostly the letter extends the last piece or is a piece itself, so these come first.
+                likely = end - 1 - len(last[-1]), end - 1
+                for start in chain(likely, range(max(end - self.longest, 0), end - 1)):
                     piece = word[start:end]
-                    if end - start > 1 and (piece not in ranks or not self._reached(piece)):
-                        continue
-                    if not start or follows.get((last[start], piece)) or self._may_follow(last[start], piece):
+                    fits = follows.get((last[start], piece))
+                    if fits is None and (start == end - 1 or piece in ranks):
+                        fits = self._may_follow(last[start], piece)
+                    if fits:
                         last.append(piece)
                         break
             before, at, ids = word, len(word), []
@@ -147,7 +146,7 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(table)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SORTED_BYTES):
                 known = part["text"].is_valid()
                 texts = [b" " + t if t else b"" for t in part["text"].cast(pa.binary()).to_pylist()]
                 data, offsets = text_bytes(pa.array(texts, pa.large_binary()))
