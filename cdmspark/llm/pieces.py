@@ -28,9 +28,7 @@ MARK = "▁"
 #: Texts that are decoded together.
 _DECODED = 500
 #: Words whose encodings are remembered from one slice of text to the next, about.
-_WORDS = 1 << 18
-#: Bytes of text whose words are sorted together; more text shares more words and prefixes.
-_SORTED_BYTES = 8 << 20
+_WORDS = 1 << 17
 #: Remembered pairs of pieces; beyond that, memory starts afresh.
 _PAIRS = 1 << 18
 
@@ -146,7 +144,7 @@ def encode_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(table)
         for batch in batches:
-            for part in slices(batch, "text", _SORTED_BYTES):
+            for part in slices(batch, "text"):
                 known = part["text"].is_valid()
                 texts = [b" " + t if t else b"" for t in part["text"].cast(pa.binary()).to_pylist()]
                 data, offsets = text_bytes(pa.array(texts, pa.large_binary()))
