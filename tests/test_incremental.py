@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cdmspark.plans.ingest import (AppendOnlyRefused, Lookups, archive_step, eav_batch_store,
-                                   files_to_eav, ingest_step, ARCHIVE_SCHEMA)
+                                   files_to_eav, ingest_step, ARCHIVE_SCHEMA, refresh_step)
 from cdmspark.sources.batch_store import BatchStore
+from cdmspark.sources.store import run_store
 from cdmspark.streaming.ingest_stream import drain
 from cdmspark.sources.tables import read_table
 
@@ -222,3 +223,34 @@ def test_all_address_lines_and_drug_end_dates_are_kept(spark, lookups):
     rows = [(r["field_name"], r["field_value"]) for r in files_to_eav(files, lookups).collect()]
     assert ("address_2", "Floor 2, Room 3") in rows
     assert sorted(v for k, v in rows if k == "drug_exposure_end_date") == ["2020-02-03", "2020-03-04"]
+
+
+def test_refresh_replaces_the_records_of_changed_files_only(spark, lookups, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-")
+    files = made_up_files(spark, 3)
+    ingest_step(files, lookups, eav_batch_store(spark, root))
+    before = eav_batch_store(spark, root).data().collect()
+    # Made-up change: the second file now holds another patient; the fourth file is new.
+    body = b'<ClinicalDocument xmlns="urn:hl7-org:v3"><recordTarget><patientRole>' \
+           b'<id root="r" extension="other"/></patientRole></recordTarget></ClinicalDocument>'
+    changed = spark.createDataFrame([("in/f001.xml", len(body), 5000, bytearray(body))], FILES)
+    now = made_up_files(spark, 4).where("path != 'in/f001.xml'").unionByName(changed)
+
+    def refresh():
+        return refresh_step(now, lookups, eav_batch_store(spark, root), run_store(spark, "report")).collect()
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BatchStore, "commit_batch", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh()
+    assert sorted(eav_batch_store(spark, root).data().collect()) == sorted(before)
+
+    old = {r["key_value"] for r in before if r["field_name"] == "filename" and r["field_value"] == "in/f001.xml"}
+    assert old and [tuple(r) for r in refresh()] == [("in/f001.xml", len(body), 5000, len(old))]
+    after = eav_batch_store(spark, root)
+    names = after.data().where("field_name = 'person_source_value'").collect()
+    assert sorted(r["field_value"] for r in names) == ["other", "p0", "p2"]
+    assert sorted(map(tuple, after.ledger().collect()))[1] == ("in/f001.xml", len(body), 5000)
+    assert paths(after.ledger()) == ["in/f000.xml", "in/f001.xml", "in/f002.xml"]
+    assert refresh() == []
+    assert paths(ingest_step(now, lookups, after)) == ["in/f003.xml"]
