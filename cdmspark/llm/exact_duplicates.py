@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from .texts import LOWER_TABLE, slices, text_bytes
+from .texts import LOWER_TABLE, SMALL_SLICE_BYTES, slices, text_bytes
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_103_515_245, 741_103_597)
@@ -81,7 +81,7 @@ def _normalised(texts: pa.Array, ignore_case: bool) -> pa.Array:
 def _fingerprint_rows(ignore_case: bool, with_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 texts = _normalised(part["text"], ignore_case)
                 data, offsets = text_bytes(texts)
                 columns = {"id": part["id"], "fingerprint": fingerprints(data, offsets), "n_bytes": np.diff(offsets)}

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from .texts import Words, slices, split_words, whole_keys
+from .texts import SMALL_SLICE_BYTES, Words, slices, split_words, whole_keys
 
 WINDOW_WORDS = 35
 #: Text that one shard holds, about; a task has the documents of a shard in memory.
@@ -99,7 +99,7 @@ def _counted(shard: np.ndarray, key: np.ndarray, detail: np.ndarray) -> pa.Recor
 def _anchor_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 found = _Windows(part["text"], size)
                 if not len(found.start):
                     continue
@@ -146,7 +146,7 @@ def _window_rows(size: int):
         counted = [_counted(*np.zeros((3, 0), np.int64))]
         keys = np.unique(anchors["key"].to_numpy())
         for batch in documents.combine_chunks().to_batches() if len(keys) else []:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 found = _Windows(part["text"], size)
                 chosen = np.flatnonzero(np.isin(found.key, keys))
                 counted.append(_counted(np.full(len(chosen), part["shard"][0].as_py()), *found.hashes(chosen)))
@@ -188,7 +188,7 @@ def _removal_rows(size: int, rejoin_all: bool):
         anchors, windows = (np.unique(found_keys["key"].to_numpy()[whole == w]) for w in (True, False))
         n_words, n_removed, texts = [], [], []
         for batch in documents.combine_chunks().to_batches():
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 found = _Windows(part["text"], size)
                 every = np.arange(len(found.start))
                 hit = np.isin(found.key, anchors) | np.isin(found.hashes(every)[0], windows)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import slices, split_runs, sums_by_text
+from .texts import SMALL_SLICE_BYTES, slices, split_runs, sums_by_text
 
 SLOT_BITS = 18
 #: Labelled texts that a model is fitted on at most, chosen by a hash of their ids.
@@ -51,7 +51,7 @@ def ngram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SMALL_SLICE_BYTES):
             found, first = ngram_slots(part["text"])
             counted = [np.unique(found[a:b], return_counts=True) for a, b in zip(first, first[1:], strict=False)]
             yield pa.RecordBatch.from_pydict({
@@ -133,7 +133,7 @@ def quality_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SMALL_SLICE_BYTES):
                 found, first = ngram_slots(part["text"])
                 total = sums_by_text(weights[found].sum(axis=1), first)
                 margin = bias + VALUE_SCALE * total / np.maximum(2 * np.diff(first), 1)

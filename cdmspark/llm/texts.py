@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that one step of a vectorised operator handles; a longer text is a step of its own.
 SLICE_BYTES = 4 << 20
+#: The same for operators that keep many numbers for each word, so that a task's memory stays small.
+SMALL_SLICE_BYTES = 1 << 20
 
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER_TABLE = bytes.maketrans(UPPER, UPPER.lower())
