@@ -73,7 +73,7 @@ class _Windows:
         best, reach = at, 1
         while reach < choices:  # the leftmost smallest phrase among the next ``reach`` ones
             step = min(reach, choices - reach)
-            left, right = best[: len(best) - step], best[step:]
+            left, right = best[: max(len(best) - step, 0)], best[step:]
             best, reach = np.where(value[right] < value[left], right, left), reach + step
         self.anchor = best[self.start]
         self.key = value[self.anchor]
