@@ -1,9 +1,10 @@
 """Allow or block URLs by curated rules and, beyond them, by a tree of path templates.
 
-The tree is grown for each host from the segments of its paths.  Segments that are too rare under
-their branch, such as article numbers, become the wildcard ``*``.  URLs that a rule decides are the labels: sibling
+The tree is grown for each host from the segments of its paths.  Where a branch has a great variety of
+segments, the rare ones, such as article numbers, become the wildcard ``*``.  Both are judged by share, so sections of a
+small host keep their names like those of a large one.  URLs that a rule decides are the labels: sibling
 templates whose blocked shares do not differ significantly are merged, and a template is rejected if its
-blocked share, smoothed towards allowing, is one half or more.
+blocked share, smoothed towards allowing, is more than one half, which takes more than one label.
 
 All steps are DataFrame operations.
 """
@@ -18,11 +19,12 @@ from ..sources.store import Store
 ALLOW, BLOCK = "allow", "block"
 #: Path segments that the tree tells apart; deeper ones are all alike.
 MAX_DEPTH = 4
-#: A segment keeps its name if it has this share of its branch's URLs, and this many.
-LEAST_SHARE, LEAST_URLS = 0.02, 5
+#: A segment keeps its name if it has this share of its branch's URLs, or would have if all segments were equally frequent.
+LEAST_SHARE = 0.02
 #: Blocked shares of two templates differ if they are this many standard errors apart.
 SEPARATION = 1.96
-#: Labels that every template is taken to have from the start, and how many of them are blocked.
+#: Labels that every template is taken to have from the start, and how many of them are blocked: with one
+#: more label, the share is one half at most.
 PRIOR_LABELS, PRIOR_BLOCKED = 2.0, 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,8 +64,9 @@ def path_templates(paths: DataFrame, store: Store) -> DataFrame:
         # Each segment of a branch is one row here, however many URLs have it.
         names = (
             grown.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("urls").alias("n"))
-            .withColumn("least", F.greatest(F.lit(LEAST_URLS), LEAST_SHARE * F.sum("n").over(branch)))
-            .where("n >= least").select("host", "template", "segment", F.lit(True).alias("named"))
+            .withColumn("share", F.col("n") / F.sum("n").over(branch))
+            .withColumn("even_share", 1 / F.count("*").over(branch))
+            .where(F.greatest("share", "even_share") >= LEAST_SHARE).select("host", "template", "segment", F.lit(True).alias("named"))
         )
         names = store.write(names, f"segments_{depth + 1}")
         label = F.when(F.col("named"), F.col("segment")).otherwise("*")
@@ -123,7 +126,7 @@ def judge_urls(
     judged = store.write(judged_templates(templates), "judged_templates")
     unruled = templates.where("labelled = 0").join(judged, ["host", "parent", "template"])
     verdicts = store.write(unruled.select("host", "path", "template", "blocked_share"), "verdicts")
-    learnt = F.when(F.col("blocked_share") >= 0.5, BLOCK).otherwise(ALLOW)
+    learnt = F.when(F.col("blocked_share") > 0.5, BLOCK).otherwise(ALLOW)
     return parsed.join(verdicts, ["host", "path"], "left").select(
         F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"), "template", "blocked_share"
     )
