@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ..sources.store import run_store
 from ..sources.tables import read_table
-from . import attention, exact_duplicates, languages, packing, passages, pieces, quality, sampling, simhash, urls
+from . import (
+    attention, collocations, exact_duplicates, languages, packing, passages, pieces, quality, quality_rules, ranked_search, sampling,
+    simhash, urls,
+)
 from .texts import crc_remainder
 
 #: One fold in this many is held out from training.
@@ -137,3 +140,26 @@ def document_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         documents, run_store(spark, "model-scores"), tokenizer_path("byte_bpe_50k.tiktoken"), "learn"
     )
     return scored.withColumn("held_out", held_out("doc_id", 10))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by ranked lexical search of all documents."""
+    return ranked_search.ranked_search(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), run_store(spark, "benchmark-matches")
+    )
+
+
+def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements of every document, the quality rules that it fails, and whether the newest policy keeps it."""
+    ledger = quality_rules.rule_ledger(read_table(spark, data_dir, "documents"), run_store(spark, "rule-ledger"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes(quality_rules.BASE_RULES)).alias("base_failed"),
+        quality_rules.passes(quality_rules.POLICIES[max(quality_rules.POLICIES)]).alias("kept"),
+        "failures",
+    )
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of two and three words in each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"), run_store(spark, "collocations"))
