@@ -39,8 +39,9 @@ _LOWER = np.frombuffer(LOWER_TABLE, np.uint8)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+def _looked_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The entries of the hashes' slots; a slot is the first bits of a hash."""
+    return table[(hashes >> np.uint64(65 - len(table).bit_length())).astype(np.int64)]
 
 
 def _one_row(values: pa.Array) -> pa.ListArray:
@@ -94,7 +95,7 @@ def _count_due_phrases(scan: int, shards: int, since: list[np.ndarray]):
             together, phrase, started = ids >= 0, hashed, np.zeros(len(ids), np.uint8)
             for length in range(1, len(since) + 1):
                 if length > 1:
-                    frequent = since[length - 2][_slots(phrase)]
+                    frequent = _looked_up(since[length - 2], phrase)
                     started = np.maximum(frequent[:-1], frequent[1:])
                     together = together[:-1] & (ids[length - 1 :] >= 0)
                     phrase = phrase[:-1] * _MIX + hashed[length - 1 :]
@@ -125,7 +126,7 @@ def _spell_frequent_phrases(since: list[np.ndarray]):
                     together = together[:-1] & (ids[length - 1 :] >= 0)
                     phrase = phrase[:-1] * _MIX + hashed[length - 1 :]
                 at = np.flatnonzero(together)
-                at = at[known[_slots(phrase[at])] != _NEVER]
+                at = at[_looked_up(known, phrase[at]) != _NEVER]
                 same = ids[at].astype(np.int64)
                 for k in range(1, length):
                     if k > 1:
