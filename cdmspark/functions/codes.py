@@ -42,14 +42,14 @@ def null_safe_encoding(cols: list[Column | str]) -> Column:
 
     ``('a', null)`` and ``(null, 'a')`` encode differently, unlike ``concat_ws``.
     """
-    pieces = []
-    for c in cols:
-        v = _c(c).cast("string")
-        pieces.append(F.when(v.isNull(), F.lit("N;"))
-                      .otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v, F.lit(";"))))
+    pieces = [_encoded(_c(c).cast("string")) for c in cols]
     return F.concat(*pieces) if pieces else F.lit("")
 
 
+def _encoded(v: Column) -> Column:
+    return F.when(v.isNull(), F.lit("N;")).otherwise(F.concat(F.length(v).cast("string"), F.lit(":"), v, F.lit(";")))
+
+
 def hash_id(cols: list[Column | str]) -> Column:
     """A non-negative 60-bit record id from an ordered list of fields, null-safe.
 
@@ -57,8 +57,16 @@ def hash_id(cols: list[Column | str]) -> Column:
     likely only near a billion records per table, so ids are never used as grouping keys for
     record identity.
     """
-    digest = F.sha2(null_safe_encoding(cols), 256)
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return _digest_id(null_safe_encoding(cols))
+
+
+def hash_id_of(values: Column) -> Column:
+    """The id that :func:`hash_id` gives for the entries of an array of texts."""
+    return _digest_id(F.array_join(F.transform(values, _encoded), ""))
+
+
+def _digest_id(text: Column) -> Column:
+    return F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
 
 
 def is_populated(col: Column | str, type_name: str) -> Column:

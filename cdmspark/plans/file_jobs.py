@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import hash_id
 from ..operators import documents, extract, identity
+from ..session import exact_names
 from ..sources.files import listing
 from ..sources.tables import read_table
 
@@ -53,6 +54,7 @@ def split_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_result_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lab result observations with id, code, system and value, per document."""
+    spark = exact_names(spark)
     return extract.result_observations(documents.split_documents(read_files(spark, data_dir)))
 
 
