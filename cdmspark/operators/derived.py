@@ -142,3 +142,43 @@ def measurement_ids(eav: DataFrame) -> DataFrame:
         "key_value", F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint").alias("measurement_id"))
     shared = keyed.groupBy("measurement_id").agg(F.count("*").alias("same_id_records"))
     return keyed.join(shared, "measurement_id").select("key_value", "measurement_id", "same_id_records")
+
+
+def visit_of_day(visits: DataFrame) -> DataFrame:
+    """One visit for each person and day that any visit covers: ``person_id, event_date, found_visit_id``.
+
+    Of several, that with the latest start, then the earliest end, then the smallest id.  Days make the search an
+    equal join, so a person with very many visits and events is spread over their days.
+    """
+    covered = visits.where("visit_start_date <= visit_end_date").select(
+        "person_id", F.explode(F.sequence("visit_start_date", "visit_end_date")).alias("event_date"),
+        F.struct(
+            (-F.unix_date("visit_start_date")).alias("start"), F.col("visit_end_date").alias("end"),
+            F.col("visit_occurrence_id").alias("id"),
+        ).alias("visit"),
+    )
+    best = covered.where("visit.id is not null").groupBy("person_id", "event_date").agg(F.min("visit").alias("visit"))
+    return best.select("person_id", "event_date", F.col("visit.id").alias("found_visit_id"))
+
+
+def event_date_column(spec: TableSpec) -> str:
+    """The start date of an event table, or its only date."""
+    return next((c for c in spec.names if c.endswith("start_date")), f"{spec.domain.lower()}_date")
+
+
+def with_visit_by_date(events: DataFrame, spec: TableSpec, days: DataFrame) -> DataFrame:
+    """Events with the visit of their person and day where they name none.  Columns stay as they are."""
+    keyed = events.withColumn("event_date", F.col(event_date_column(spec)))
+    visit = F.coalesce("visit_occurrence_id", "found_visit_id").alias("visit_occurrence_id")
+    joined = keyed.join(days, ["person_id", "event_date"], "left")
+    return joined.select(*[visit if c == "visit_occurrence_id" else c for c in events.columns])
+
+
+def visits_assigned(events: DataFrame, spec: TableSpec, days: DataFrame) -> DataFrame:
+    """The distinct events that name no visit, each with the visit found for it, if any."""
+    unplaced = events.where("visit_occurrence_id is null").select(
+        F.lit(spec.name).alias("table_name"), F.col(spec.id_col).cast("bigint").alias("event_id"),
+        F.col("person_id").cast("bigint").alias("person_id"), F.col(event_date_column(spec)).alias("event_date"),
+    ).distinct()
+    found = unplaced.join(days, ["person_id", "event_date"], "left")
+    return found.select("table_name", "event_id", "person_id", "event_date", F.col("found_visit_id").cast("bigint").alias("visit_occurrence_id"))

@@ -18,6 +18,14 @@ EAV_COLUMNS = ("domain_name", "key_type", "key_value", "field_name", "field_valu
 CONCAT_KEY = "concat_key"
 
 
+def balanced_by_domain(eav: DataFrame) -> DataFrame:
+    """The rows dealt out for a write partitioned by domain: the number of files follows the data, not the tasks.
+
+    Adaptive execution splits a large domain over several tasks.
+    """
+    return eav.hint("rebalance", "domain_name")
+
+
 def field_value() -> Column:
     """The field's text, with the written-out missing value read as null."""
     v = F.col("field_value")
@@ -58,22 +66,48 @@ def pivot_discovered(eav: DataFrame, domain: str) -> DataFrame:
     return rows.groupBy("key_value").pivot("field_name").agg(F.min("v"))
 
 
-def build_table(eav: DataFrame, spec: TableSpec) -> DataFrame:
+def further_fields(eav: DataFrame, spec: TableSpec) -> list[str]:
+    """Names of fields that the EAV store holds for a domain beyond its table's columns, in binary order."""
+    names = eav.where(F.col("domain_name") == F.lit(spec.domain)).select("field_name").distinct()
+    return sorted({r["field_name"] for r in names.toLocalIterator()} - {*spec.names, None}, key=str.encode)
+
+
+def build_table(eav: DataFrame, spec: TableSpec, further: list[str] | None = None) -> DataFrame:
     """Stage 0: the typed table of one domain, in its delivered column order.
 
+    ``further`` fields follow as text columns (see :func:`further_fields`).
+
     Pivot with the table's fixed field list, then convert each text column with the lenient
     rules of :mod:`cdmspark.functions.casting` in one projection.  An empty domain gives no rows
     and the full schema.  Every distinct key of the domain gives a row, even one whose fields are
     all unlisted, so rows of other fields are not filtered out before grouping.
     """
-    wide = pivot_fields(domain_slice(eav, spec.domain), spec.names)
+    further = further or []
+    # Numbered columns, since any text may be the name of a field.
+    fields = dict.fromkeys([*spec.names, *further])
+    wide = pivot_fields(domain_slice(eav, spec.domain), list(fields)).toDF("key", *[f"f{i}" for i in range(len(fields))])
+    kinds = [*spec.columns, *[(name, "string") for name in further]]
     typed = [
-        convert(F.col(c), t, offset_timestamps=spec.offset_timestamps).alias(c)
-        for c, t in spec.columns
+        convert(F.col(f"f{i}"), t, offset_timestamps=spec.offset_timestamps).alias(c)
+        for i, (c, t) in enumerate(kinds)
     ]
     return wide.select(*typed)
 
 
+def column_fill(table: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per column: ``table_name, column_name, position, discovered, filled_rows``."""
+    renamed = table.toDF(*[f"f{i}" for i in range(len(table.columns))])
+    counts = renamed.agg(*[F.count(c).alias(c) for c in renamed.columns])
+    rows = [
+        F.struct(
+            F.lit(spec.name).alias("table_name"), F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"),
+            F.lit(i >= len(spec.names)).alias("discovered"), F.col(f"f{i}").alias("filled_rows"),
+        )
+        for i, name in enumerate(table.columns)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def to_eav(df: DataFrame, spec: TableSpec, fields: list[str] | None = None) -> DataFrame:
     """Flatten typed rows back to EAV rows, one per row and field, nulls included.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import derived
@@ -45,3 +47,16 @@ def published_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame
 def measurement_ids_by_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that keep measurements apart which share a source id."""
     return derived.measurement_ids(read_eav(spark, data_dir))
+
+
+def assign_visits_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give published events that name no visit the one during which they happened.
+
+    The event tables are written with the visits filled in.  Returns the events that named none.
+    """
+    pipe = partition_by_domain(TableStages(spark, data_dir, run_store(spark, "visits-by-date")))
+    tables = _published(pipe, EVENT_TABLES)
+    days = pipe.store.write(derived.visit_of_day(tables.pop("visit_occurrence")), "derived", "visit_of_day")
+    for name, events in tables.items():
+        pipe.store.write(derived.with_visit_by_date(events, TABLES[name], days), "with_visits", name)
+    return reduce(DataFrame.unionByName, [derived.visits_assigned(e, TABLES[n], days) for n, e in tables.items()])

@@ -7,11 +7,15 @@ shape straight from a folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import hash_id
 from ..operators import documents, extract, identity
+from ..operators.coverage import entry_coverage
+from ..operators.path_mappings import read_mappings
 from ..session import exact_names
 from ..sources.files import listing
 from ..sources.tables import read_table
@@ -63,3 +67,19 @@ def hash_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = extract_result_observations(spark, data_dir)
     fields = ["id_root", "id_extension", "code", "code_system", "value"]
     return obs.withColumn("record_id", hash_id([F.col(c) for c in fields]))
+
+
+#: Tables of delivered files, one for each way in which senders lay documents out.
+FILE_TABLES = ("ccda_files", "ccda_standard", "ccda_procedures")
+
+
+def entries_without_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds of document entries with how many there are and how many no active mapping extracts.
+
+    Reads the files of all senders, the mapping table and its overlay.
+    """
+    spark = exact_names(spark)
+    files = [read_table(spark, data_dir, t).select("path", "size", "modified", "content") for t in FILE_TABLES]
+    docs = documents.split_documents(reduce(DataFrame.unionByName, files))
+    mappings = read_mappings(read_table(spark, data_dir, "mappings"), read_table(spark, data_dir, "mapping_overlay"))
+    return entry_coverage(documents.spread(docs, spark.sparkContext.defaultParallelism * 2), mappings)

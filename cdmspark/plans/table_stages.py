@@ -9,14 +9,16 @@ where ``data_dir`` holds the input tables as ``<name>.parquet``, and return the
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import dedupe_table
-from ..operators.eav import build_table
+from ..operators.eav import balanced_by_domain, build_table, column_fill, further_fields
 from ..operators.publish import publish_table, reject_counts, rejected_rows
 from ..operators.vocabulary import map_table
+from ..session import exact_names
 from ..sources.store import Store, run_store
 from ..sources.tables import read_eav, read_table
 from ..tables import TABLES, TableSpec, spec
@@ -133,7 +135,7 @@ def partition_by_domain(pipe: TableStages) -> TableStages:
     One pass over the store replaces eleven full scans: each table's stage 0 then prunes to its
     own partition.  Stores written by ingest are already laid out this way.
     """
-    pipe.eav = pipe.store.write(pipe.eav, "eav_by_domain", partition_by=["domain_name"])
+    pipe.eav = pipe.store.write(balanced_by_domain(pipe.eav), "eav_by_domain", partition_by=["domain_name"])
     return pipe
 
 
@@ -161,6 +163,21 @@ def publish_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def stage0_with_discovered_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 0 of all tables with a column for every field that the EAV store holds; written.
+
+    A field that a new mapping adds thus arrives without a change of schema.  Returns one row per table and
+    column with its filled rows.  Names that differ only in case are different columns.
+    """
+    pipe = partition_by_domain(_stages(exact_names(spark), data_dir, "stage0-discovered"))
+
+    def widened(t: TableSpec) -> DataFrame:
+        table = build_table(pipe.eav, t, further_fields(pipe.eav, t))
+        return column_fill(pipe.store.write(table, "stage0", t.name), t)
+
+    return reduce(DataFrame.unionByName, run_tables(pipe, widened))
+
+
 def publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each publish step drops, per table and required column, from stage 0.
 

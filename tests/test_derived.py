@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from cdmspark.operators import derived
 from cdmspark.operators.derived import condition_eras, measurement_ids, observation_periods, orphan_references
 from cdmspark.tables import TABLES
 
@@ -83,3 +84,23 @@ def test_measurement_ids_differ_exactly_with_their_fields(spark):
     assert {k: r.same_id_records for k, r in found.items()} == {"a": 2, "b": 2, "c": 1, "d": 1, "e": 1}
     assert found["a"].measurement_id == found["b"].measurement_id
     assert measurement_ids(eav).where(F.col("measurement_id").isNull()).isEmpty()
+
+
+def test_events_get_the_visit_of_their_day(spark):
+    visits = spark.createDataFrame(
+        [(1, 10, "2020-01-01", "2020-01-09"), (1, 11, "2020-01-05", "2020-01-09"), (1, 12, "2020-01-05", "2020-01-06"),
+         (1, 9, "2020-01-05", "2020-01-06"), (1, 13, "2020-02-02", "2020-02-01"), (2, 20, "2020-01-01", None), (1, 9, "2020-01-05", "2020-01-06")],
+        "person_id bigint, visit_occurrence_id bigint, s string, e string",
+    ).selectExpr("person_id", "visit_occurrence_id", "date(s) visit_start_date", "date(e) visit_end_date")
+    spec = TABLES["measurement"]
+    events = spark.createDataFrame(
+        [(1, 1, "2020-01-04", None), (1, 1, "2020-01-04", None), (2, 1, "2020-01-05", None), (3, 1, "2020-01-08", None), (4, 1, "2020-02-01", None),
+         (5, 1, None, None), (6, 2, "2020-01-01", None), (7, 1, "2020-01-05", 99), (8, None, "2020-01-05", None)],
+        "measurement_id bigint, person_id bigint, d string, visit_occurrence_id bigint",
+    ).selectExpr("measurement_id", "person_id", "date(d) measurement_date", "visit_occurrence_id")
+    days = derived.visit_of_day(visits)
+    found = {r["event_id"]: r["visit_occurrence_id"] for r in derived.visits_assigned(events, spec, days).collect()}
+    assert found == {1: 10, 2: 9, 3: 11, 4: None, 5: None, 6: None, 8: None}
+    filled = derived.with_visit_by_date(events, spec, days)
+    assert filled.columns == events.columns and filled.count() == events.count()
+    assert {r[0]: r[3] for r in filled.collect()} == found | {7: 99}

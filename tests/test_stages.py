@@ -188,3 +188,23 @@ def test_running_total_does_not_depend_on_slices(spark):
         got = {(r["domain"], r["filename"], r["config"]): r["total"]
                for r in running_total(df, "domain", ["filename", "config"], "n", "total", buckets).collect()}
         assert got == want, buckets
+
+
+def test_fields_beyond_the_schema_become_columns(spark):
+    from cdmspark.operators.eav import build_table, column_fill, further_fields
+    from cdmspark.session import exact_names
+    from cdmspark.tables import TABLES
+
+    rows = [("k1", "person_id", "1"), ("k1", "Note", "b"), ("k1", "Note", "a"), ("k1", "note", "None"), ("k2", "a.b `c`", "x"), ("k2", "note", None)]
+    eav = exact_names(spark).createDataFrame([("Person", "concat_key", *r) for r in rows], "domain_name string, key_type string, key_value string, field_name string, field_value string")
+    spec = TABLES["person"]
+    further = further_fields(eav, spec)
+    assert further == ["Note", "a.b `c`", "note"]
+    table = build_table(eav, spec, further)
+    assert table.columns == [*spec.names, *further]
+    filled = {r["column_name"]: (r["position"], r["discovered"], r["filled_rows"]) for r in column_fill(table, spec).collect()}
+    width = len(spec.names)
+    assert [filled[c] for c in further] == [(width + 1, True, 1), (width + 2, True, 1), (width + 3, True, 0)]
+    assert filled["person_id"][1:] == (False, 1)
+    provider = TABLES["provider"]
+    assert build_table(eav, provider, further_fields(eav, provider)).columns == provider.names
