@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from .texts import LOWER_TABLE, SMALL_SLICE_BYTES, slices, text_bytes
+from .texts import LOWER_TABLE, SMALL_SLICE_BYTES, slices, text_bytes, with_id
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_103_515_245, 741_103_597)
@@ -131,13 +131,12 @@ def exact_duplicates(
     fingerprints between the steps.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
     key = ["fingerprint", "n_bytes"]
 
     table = store.write(
         rows.mapInArrow(
             _fingerprint_rows(ignore_case, False),
-            f"id {id_type}, fingerprint bigint, n_bytes bigint, text_sha256 string",
+            with_id(rows, "fingerprint bigint, n_bytes bigint, text_sha256 string"),
         ),
         "fingerprints",
     )
@@ -151,7 +150,7 @@ def exact_duplicates(
     is_reference = F.col("id").eqNullSafe(F.col("reference_id"))
     shares = F.ceil(F.col("n") / GROUP_SLICE).cast("int")
     texts = rows.mapInArrow(
-        _fingerprint_rows(ignore_case, True), f"id {id_type}, fingerprint bigint, n_bytes bigint, body binary"
+        _fingerprint_rows(ignore_case, True), with_id(rows, "fingerprint bigint, n_bytes bigint, body binary")
     )
     compared = (
         texts.join(shared, key)

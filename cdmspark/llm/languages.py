@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import LOWER_TABLE, slices, split_words
+from .texts import LOWER_TABLE, slices, split_words, with_id
 
 FEATURE_BITS = 17
 NGRAMS = (1, 2, 3, 4)
@@ -206,5 +206,4 @@ def document_languages(
                 })
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, lang_pred string, score double, shares map<string,double>").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, with_id(rows, "lang_pred string, score double, shares map<string,double>")).withColumnRenamed("id", id_column)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from .texts import distinct_spans, gathered, slices, text_bytes
+from .texts import distinct_spans, gathered, slices, text_bytes, with_id
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -226,12 +226,9 @@ def pack_documents(
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    columns = (
-        f"id {rows.schema['id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
-    )
-    pieces = store.write(
-        rows.mapInArrow(_piece_rows(tokenizer_json, capacity), f"{columns}, task int, task_rank bigint"), "pieces"
-    )
+    columns = "piece int, start bigint, length bigint, ids_crc32 bigint"
+    found = rows.mapInArrow(_piece_rows(tokenizer_json, capacity), with_id(rows, f"{columns}, task int, task_rank bigint"))
+    pieces = store.write(found, "pieces")
     counted = store.write(pieces.groupBy("task", "length").agg(F.count("*").alias("n")), "lengths_by_task")
     totals = counted.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most ``capacity`` rows
     places = _places(plan_sequences({r["length"]: r["n"] for r in totals}, capacity))
@@ -253,6 +250,6 @@ def pack_documents(
         pieces.join(shifts, ["task", "length"])
         .withColumn("rank", F.col("task_rank") + F.col("shift"))
         .drop("task", "task_rank", "shift")
-        .mapInArrow(place, f"{columns}, sequence_id bigint, offset bigint")
+        .mapInArrow(place, with_id(rows, f"{columns}, sequence_id bigint, offset bigint"))
         .withColumnRenamed("id", id_column)
     )

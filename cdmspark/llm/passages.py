@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
-from .texts import SMALL_SLICE_BYTES, Words, slices, split_words, whole_keys
+from .texts import SMALL_SLICE_BYTES, Words, slices, split_words, whole_keys, with_id
 
 WINDOW_WORDS = 35
 #: Text that one shard holds, about; a task has the documents of a shard in memory.
@@ -254,11 +254,10 @@ def remove_repeated_passages(
         anchors.where("not mixed").select("shard", "key", F.lit(True).alias("whole"))
         .unionByName(windows.withColumn("whole", F.lit(False)))
     )
-    id_type = rows.schema["id"].dataType.simpleString()
     return (
         by_shard.cogroup(found.groupBy("shard"))
         .applyInArrow(
-            _removal_rows(window_words, rejoin_all), f"id {id_type}, n_words bigint, n_removed bigint, kept_text string"
+            _removal_rows(window_words, rejoin_all), with_id(rows, "n_words bigint, n_removed bigint, kept_text string")
         )
         .withColumnRenamed("id", id_column)
     )

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import distinct_spans, gathered, slices, text_bytes
+from .texts import distinct_spans, gathered, slices, text_bytes, with_id
 
 MARK = "▁"
 #: Texts that are decoded together.
@@ -163,8 +163,7 @@ def encode_texts(
                 yield pa.RecordBatch.from_arrays([part["id"], found], ["id", "ids"])
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, ids array<int>").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, with_id(rows, "ids array<int>")).withColumnRenamed("id", id_column)
 
 
 def decode_ids(encoded: DataFrame, table: PieceTable, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
@@ -192,5 +191,4 @@ def decode_ids(encoded: DataFrame, table: PieceTable, id_column: str = "doc_id",
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array(texts, pa.string())], ["id", "text"])
 
     rows = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("ids"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, text string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, with_id(rows, "text string")).withColumnRenamed("id", id_column)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import SMALL_SLICE_BYTES, slices, split_runs, sums_by_text
+from .texts import SMALL_SLICE_BYTES, slices, split_runs, sums_by_text, with_id
 
 SLOT_BITS = 18
 #: Labelled texts that a model is fitted on at most, chosen by a hash of their ids.
@@ -140,5 +140,4 @@ def quality_scores(
                 yield pa.RecordBatch.from_pydict({"id": part["id"], "score": 1 / (1 + np.exp(-np.clip(margin, -35, 35)))})
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {id_type}, score double").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(score, with_id(rows, "score double")).withColumnRenamed("id", id_column)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import single_keys, slices, split_words
+from .texts import single_keys, slices, split_words, with_id
 
 PLACES = 64
 #: Text of one part of a document sequence, about.
@@ -95,8 +95,7 @@ def document_fingerprints(documents: DataFrame, id_column: str = "doc_id", text_
                 yield pa.RecordBatch.from_pydict({"id": part["id"], "fingerprint": _printed(signatures(part["text"]))})
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {id_type}, fingerprint string").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, with_id(rows, "fingerprint string")).withColumnRenamed("id", id_column)
 
 
 def _with_successors(rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import Store
 from .components import connected_components, forest
-from .texts import LOWER_TABLE, whole_keys
+from .texts import LOWER_TABLE, whole_keys, with_id
 
 HASH_SEED = 42
 #: Reference fingerprints of the distance table.
@@ -166,9 +166,8 @@ def simhash_groups(
     id belongs to its component but names none, unless all its ids are null.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
     table = store.write(
-        rows.mapInArrow(_fingerprint_rows(words_per_shingle), f"id {id_type}, fingerprint bigint"), "simhashes"
+        rows.mapInArrow(_fingerprint_rows(words_per_shingle), with_id(rows, "fingerprint bigint")), "simhashes"
     )
     prints = store.write(table.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct_simhashes")
     components = connected_components(near_links(prints, max_bits), store, "simhash_links")

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Bytes of text that one step of a vectorised operator handles; a longer text is a step of its own.
 SLICE_BYTES = 4 << 20
@@ -27,6 +28,11 @@ _LOWER = np.frombuffer(LOWER_TABLE, np.uint8)
 _WORD_KINDS = 1 - np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]).astype(np.int8)
 
 
+def with_id(rows: DataFrame, columns: str) -> T.StructType:
+    """The schema of ``rows.id``, whatever its type and the names within, and further columns, given as DDL."""
+    return T.StructType([rows.schema["id"], *T.StructType.fromDDL(columns).fields])
+
+
 def crc_remainder(id_column: str, modulus: int) -> Column:
     """CRC-32 of the id written as text, modulo ``modulus``: a stable split into folds."""
     return F.crc32(F.col(id_column).cast("string")) % modulus
