@@ -18,22 +18,27 @@ from cdmspark.sources.tables import read_table
 SHINGLE_WORDS, MAX_BITS = 4, 4
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    """All columns, whatever their names."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+
+
 def _identity(docs: DataFrame) -> Column:
     """Tells rows apart also where they share an id or have none; ordered by id."""
-    return F.struct("doc_id", F.xxhash64(*docs.columns).alias("content"))
+    return F.struct("doc_id", F.xxhash64(*_columns(docs)).alias("content"))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows whose identity is in ``kept.row``; of fully identical rows, one."""
     kept = kept.groupBy("row").agg(F.count("*").alias("times"))
-    there = docs.withColumn("row", _identity(docs))
-    same = there["row"].eqNullSafe(kept["row"])
-    once = there.join(kept, same, "left_semi").select(*docs.columns)
+    there = docs.select(F.struct("*").alias("document"), _identity(docs).alias("found"))
+    same = F.col("found").eqNullSafe(F.col("row"))
+    once = there.join(kept, same, "left_semi").select("document.*")
     repeated = kept.where("times > 1")
     if repeated.isEmpty():
         return once
-    single = there.join(kept.where("times = 1"), same, "left_semi").select(*docs.columns)
-    return single.unionByName(there.join(repeated, same, "left_semi").select(*docs.columns).dropDuplicates())
+    single = there.join(kept.where("times = 1"), same, "left_semi").select("document.*")
+    return single.union(there.join(repeated, same, "left_semi").select("document.*").distinct())
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,15 +70,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that occur more than once; ``n_chars`` follows the text that is left."""
-    others = [c for c in docs.columns if c != "text"]
+    others = [column for column, name in zip(_columns(docs), docs.columns, strict=True) if name != "text"]
     found = passages.remove_repeated_passages(
         docs.select(F.struct(*others).alias("row"), "text"), run_store(spark, "pipeline-passages"), "row", rejoin_all=False
     )
-    return (
-        found.select("row.*", F.col("kept_text").alias("text"))
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .select(*docs.columns)
-    )
+    cut = found.select("row.*", F.col("kept_text").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return cut.select(*_columns(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
