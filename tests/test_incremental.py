@@ -254,3 +254,26 @@ def test_refresh_replaces_the_records_of_changed_files_only(spark, lookups, monk
     assert paths(after.ledger()) == ["in/f000.xml", "in/f001.xml", "in/f002.xml"]
     assert refresh() == []
     assert paths(ingest_step(now, lookups, after)) == ["in/f003.xml"]
+
+
+def test_replaced_records_are_left_out_without_writing_the_rest_again(spark):
+    # Made-up records: "a" is replaced twice, the last time by nothing; "b" comes from an earlier store.
+    rows, files = "key string, value int", "path string, size bigint, modified bigint"
+    root = tempfile.mkdtemp(prefix="run-")
+    base = spark.createDataFrame([("a", 0), ("b", 0), (None, 0)], rows)
+    ledger = spark.createDataFrame([("a.xml", 1, 1), ("b.xml", 1, 1)], files)
+    store = BatchStore(spark, root, base.schema, base, ledger, key_column="key")
+
+    def found():
+        return (sorted((r["key"] or "", r["value"]) for r in store.data().collect()),
+                sorted(tuple(r)[:2] for r in store.ledger().collect()))
+
+    before = found()
+    for size, new in ((2, [("a", 1), ("a", 2)]), (3, [])):
+        batch_id, manifest = store.open_batch(lambda _: spark.createDataFrame([("a.xml", size, 1)], files))
+        store.replace_records(batch_id, spark.createDataFrame([("a",)], "key string"))
+        assert found() == before  # until the batch is committed
+        attempt = store.commit_batch(batch_id, spark.createDataFrame(new, rows), manifest)
+        assert store.batch_data(batch_id, attempt).count() == len(new)
+        before = found()
+        assert before == (sorted([("", 0), ("b", 0), *new]), [("a.xml", size), ("b.xml", 1)])
