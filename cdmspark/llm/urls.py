@@ -6,19 +6,22 @@ small host keep their names like those of a large one.  URLs that a rule decides
 templates whose blocked shares do not differ significantly are merged, and a template is rejected if its
 blocked share, smoothed towards allowing, is more than one half, which takes more than one label.
 
+The tree is grown level by level, to any depth, while a branch holds both blocked URLs and URLs without a rule.
+Below other branches there is nothing to tell apart, so most paths leave the tree early.
+
 All steps are DataFrame operations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import Store
 
 ALLOW, BLOCK = "allow", "block"
-#: Path segments that the tree tells apart; deeper ones are all alike.
-MAX_DEPTH = 4
 #: A segment keeps its name if it has this share of its branch's URLs, or would have if all segments were equally frequent.
 LEAST_SHARE = 0.02
 #: Blocked shares of two templates differ if they are this many standard errors apart.
@@ -55,29 +58,51 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 
 def path_templates(paths: DataFrame, store: Store) -> DataFrame:
-    """Add ``template`` and its ``parent`` to rows of distinct ``host`` and ``path`` with ``urls``, their number."""
+    """Add ``template`` and its ``parent`` to rows of distinct ``host`` and ``path`` with their numbers of URLs.
+
+    ``urls`` counts all URLs, ``labelled`` those with a rule and ``blocked`` those that it blocks.  Paths below a branch that
+    is not divided share the template ``**``.
+    """
+    branch = ["host", "template"]
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    grown = paths.withColumn("segments", segments).withColumn("template", F.lit("/")).withColumn("parent", F.lit(""))
-    branch = Window.partitionBy("host", "template")
-    for depth in range(MAX_DEPTH):
-        grown = grown.withColumn("segment", F.get("segments", F.lit(depth)))
+    growing = paths.withColumn("segments", segments).withColumn("template", F.lit("/")).withColumn("parent", F.lit(""))
+    levels: list[DataFrame] = []
+    while not levels or not growing.isEmpty():
+        depth = len(levels)
+        growing = growing.withColumn("segment", F.get("segments", F.lit(depth)))
         # Each segment of a branch is one row here, however many URLs have it.
-        names = (
-            grown.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("urls").alias("n"))
-            .withColumn("share", F.col("n") / F.sum("n").over(branch))
-            .withColumn("even_share", 1 / F.count("*").over(branch))
-            .where(F.greatest("share", "even_share") >= LEAST_SHARE).select("host", "template", "segment", F.lit(True).alias("named"))
+        counted = store.write(
+            growing.where("segment is not null").groupBy(*branch, "segment")
+            .agg(F.sum("urls").alias("n"), F.sum("blocked").alias("blocked"), F.count_if(F.col("labelled") == 0).alias("open")),
+            f"segments_{depth}",
+        )
+        divided = store.write(
+            counted.groupBy(*branch).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("blocked").alias("b"), F.sum("open").alias("o"))
+            .where("b > 0 and o > 0").select(*branch, "total", "kinds"),
+            f"branches_{depth}",
+        )
+        # A branch has few names, since each needs a share of it.
+        named = F.greatest(F.col("n") / F.col("total"), 1 / F.col("kinds")) >= LEAST_SHARE
+        names = store.write(
+            counted.join(divided, branch).groupBy(*branch).agg(F.collect_set(F.when(named, F.col("segment"))).alias("names")),
+            f"names_{depth}",
         )
-        names = store.write(names, f"segments_{depth + 1}")
-        label = F.when(F.col("named"), F.col("segment")).otherwise("*")
-        grown = grown.join(names, ["host", "template", "segment"], "left").select(
-            *paths.columns,
-            "segments",
-            F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", label, F.lit("/"))).alias("template"),
-            F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")).alias("parent"),
+        ends, grows = F.col("segment").isNull(), F.col("names").isNotNull()
+        label = F.when(F.array_contains("names", F.col("segment")), F.col("segment")).otherwise("*")
+        below = F.when(grows, F.concat("template", label, F.lit("/"))).otherwise(F.concat("template", F.lit("**")))
+        level = store.write(
+            growing.join(names, branch, "left").select(
+                *paths.columns,
+                "segments",
+                F.when(ends, F.col("template")).otherwise(below).alias("template"),
+                F.when(ends, F.col("parent")).otherwise(F.col("template")).alias("parent"),
+                (~ends & grows).alias("grows"),
+            ),
+            f"level_{depth}",
         )
-    deeper = F.size("segments") > MAX_DEPTH
-    return grown.withColumn("template", F.when(deeper, F.concat("template", F.lit("**"))).otherwise(F.col("template"))).drop("segments")
+        levels.append(level.where("not grows").drop("segments", "grows"))
+        growing = level.where("grows").drop("grows")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def judged_templates(templates: DataFrame) -> DataFrame:
