@@ -56,9 +56,13 @@ def update_tables(files: DataFrame, lookups: Lookups, eav: BatchStore, published
     ingest_step(files, lookups, eav, batch_size=None)
     pipe.eav = eav.data()
     updated = published_tables(pipe)
-    changes = [row_changes(published[name], table).select(F.lit(name).alias("table_name"), "*")
-               for name, table in updated.items()]
-    return updated, reduce(DataFrame.unionByName, changes)
+
+    def changed(t: TableSpec) -> DataFrame:
+        # Stored one by one: a plan that compares all tables at once takes much of the driver's memory.
+        found = row_changes(published[t.name], updated[t.name])
+        return pipe.store.write(found.select(F.lit(t.name).alias("table_name"), "*"), "changes", t.name)
+
+    return updated, reduce(DataFrame.unionByName, run_tables(pipe, changed))
 
 
 def update_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +74,4 @@ def update_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     eav = eav_batch_store(spark, run.path("eav"), earlier.eav, read_table(spark, data_dir, "file_ledger"))
     later = TableStages(spark, data_dir, Store(spark, run.path("after")), earlier.eav)
     _, changes = update_tables(files, Lookups.from_dir(spark, data_dir), eav, published_tables(earlier), later)
-    return run.write(changes.coalesce(1), "changes")
+    return changes
