@@ -28,7 +28,7 @@ def approx_eav_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eav_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per domain and field: rows, nulls, empties, distinct values and records."""
-    return quality.field_profile(read_eav(spark, data_dir))
+    return quality.field_profile(read_eav(spark, data_dir), run_store(spark, "field-profile"))
 
 
 def eav_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

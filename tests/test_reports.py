@@ -6,7 +6,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cdmspark.operators import quality
 from cdmspark.plans import eav_reports, reference_sql, table_stages
+from cdmspark.sources.store import run_store
 from cdmspark.sources.tables import read_table
 from cdmspark.streaming.metrics_history import eav_stream, history, track_metrics
 from cdmspark.streaming.person_dedupe import current_persons, maintain_person
@@ -127,3 +129,17 @@ def test_streaming_person_follows_a_record_that_changes_person(spark):
     want = sorted((r["person_id"], r["year_of_birth"], r["gender_concept_id"])
                   for r in dedupe_table(build_table(all_rows, TABLES["person"]), TABLES["person"]).collect())
     assert got == want == [(3, None, 1), (5, 1970, None)]
+
+
+EAV = "domain_name string, key_type string, key_value string, field_name string, field_value string"
+
+
+def test_profile_counts_records_of_domains_with_many_fields(spark):
+    rows = [("Person", "concat_key", f"k{k}", f"f{f}", str(k)) for k in range(5) for f in range(130) if f % (k + 1) == 0]
+    rows += rows[:3] + [("Visit", "concat_key", "k0", "f0", "None"), ("Visit", "concat_key", None, "f1", "")]
+    found = quality.field_profile(spark.createDataFrame(rows, EAV), run_store(spark, "profile-test"))
+    keys = {}
+    for domain, _, key, field, _ in rows:
+        keys.setdefault((domain, field), set()).update({key} - {None})
+    assert {(r["domain_name"], r["field_name"]): r["records"] for r in found.collect()} == {k: len(v) for k, v in keys.items()}
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()  # rows are not multiplied
