@@ -33,7 +33,7 @@ def eav_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eav_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys shared by different records, found by a field holding several values."""
-    return quality.key_collisions(read_eav(spark, data_dir))
+    return quality.key_collisions(read_eav(spark, data_dir), run_store(spark, "key-collisions"))
 
 
 def eav_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:

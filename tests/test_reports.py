@@ -143,3 +143,12 @@ def test_profile_counts_records_of_domains_with_many_fields(spark):
         keys.setdefault((domain, field), set()).update({key} - {None})
     assert {(r["domain_name"], r["field_name"]): r["records"] for r in found.collect()} == {k: len(v) for k, v in keys.items()}
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()  # rows are not multiplied
+
+
+def test_collisions_count_only_fields_whose_values_differ(spark):
+    rows = [("a", "x", "1"), ("a", "x", "1"), ("a", "y", None), ("a", "y", "None"), ("b", "x", None), ("b", "x", "null"),
+            ("b", "x", "1"), ("c", "x", ""), ("c", "x", "None"), (None, "x", "1"), (None, "x", "2")]
+    eav = spark.createDataFrame([("Person", "concat_key", *r) for r in rows], EAV)
+    found = quality.key_collisions(eav, run_store(spark, "collisions-test"))
+    assert {(r["key_value"], r["field_name"], r["distinct_values"]) for r in found.collect()} == {("b", "x", 3), ("c", "x", 2), (None, "x", 2)}
+    assert "LeftSemi" in found._jdf.queryExecution().executedPlan().toString()  # other rows are left out before the count
