@@ -36,3 +36,12 @@ def test_reports_stay_in_the_jvm(spark, data_root):
                 eav_reports.eav_type_violations):
         plan = plan_text(job(spark, data_dir))
         assert not any(node in plan for node in PYTHON_NODES)
+
+
+def sorts_digests(df):
+    """Whether records are grouped by a digest, where long keys would fill a task's memory."""
+    return "unhex(sha2(" in plan_text(df)
+
+
+def test_stage0_sorts_digests_of_keys(spark, data_root):
+    assert sorts_digests(build_table(read_eav(spark, os.path.join(data_root, "sf0.001")), TABLES["measurement"]))
