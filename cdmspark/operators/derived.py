@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import null_safe_encoding, split_packed
+from ..functions.codes import null_safe_encoding, split_packed, text_digest
 from ..tables import TABLES, TableSpec
 from .eav import domain_slice, pivot_fields
 
@@ -133,15 +133,19 @@ def measurement_ids(eav: DataFrame) -> DataFrame:
 
     Results that carry the same source id but differ in person, provider, code, time or value get
     different ids.  The id is the first 64 bits of a SHA-256 over the fields as written; null and
-    empty text differ.
+    empty text differ.  Fields are gathered by the digest of the record's key; the key itself, a long text, is
+    shuffled once for each record and not with each field.
     """
     fields = [*MEASUREMENT_ID_FIELDS, "measurement_source_value"]
-    records = pivot_fields(domain_slice(eav, "Measurement"), fields)
+    rows = domain_slice(eav, "Measurement").withColumn("record", text_digest("key_value"))
+    records = pivot_fields(rows, fields, "record")
     digest = F.sha2(null_safe_encoding([*MEASUREMENT_ID_FIELDS, *split_packed("measurement_source_value")]), 256)
     keyed = records.select(
-        "key_value", F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint").alias("measurement_id"))
+        "record", F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint").alias("measurement_id"))
     shared = keyed.groupBy("measurement_id").agg(F.count("*").alias("same_id_records"))
-    return keyed.join(shared, "measurement_id").select("key_value", "measurement_id", "same_id_records")
+    names = rows.select(F.col("record").alias("named"), "key_value").distinct()
+    found = keyed.join(shared, "measurement_id").join(names, F.col("record").eqNullSafe(F.col("named")))
+    return found.select("key_value", "measurement_id", "same_id_records")
 
 
 def visit_of_day(visits: DataFrame) -> DataFrame:

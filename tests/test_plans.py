@@ -3,6 +3,7 @@
 import os
 
 from cdmspark.operators.dedupe import dedupe_table
+from cdmspark.operators.derived import measurement_ids
 from cdmspark.operators.eav import build_table
 from cdmspark.plans import eav_reports
 from cdmspark.sources.tables import read_eav
@@ -45,3 +46,7 @@ def sorts_digests(df):
 
 def test_stage0_sorts_digests_of_keys(spark, data_root):
     assert sorts_digests(build_table(read_eav(spark, os.path.join(data_root, "sf0.001")), TABLES["measurement"]))
+
+
+def test_measurement_ids_sort_digests_of_keys(spark, data_root):
+    assert sorts_digests(measurement_ids(read_eav(spark, os.path.join(data_root, "sf0.001"))))
